@@ -1,0 +1,16 @@
+-- Case summary: one row per case row with an arrest date, a sentence and an attorney.
+WITH ind AS ($docket_indicators),
+m AS ($money_owed),
+b AS ($bail_set)
+SELECT c.docket_number, c.otn, c.originating_docket_number, c.arrest_date, c.filed_date,
+       ind.first_sentence_date,
+       datediff('day', c.defendant_dob, c.arrest_date) / CAST(365.25 AS DOUBLE) AS age_at_arrest,
+       c.defendant_gender, c.defendant_race, c.defendant_zip_code, c.county,
+       m.total_money_owed, m.current_balance,
+       ind.public_defender_ind, ind.guilty_plea_ind, ind.probation_eligible_ind,
+       coalesce(b.bail_amount, 0) AS bail_amount, ind.unable_to_post_ind, ind.diversionary_ind
+FROM case_records c
+JOIN ind ON ind.docket_number = c.docket_number
+LEFT JOIN m ON m.docket_number = c.docket_number
+LEFT JOIN b ON b.docket_number = c.docket_number
+WHERE c.arrest_date IS NOT NULL

@@ -1,0 +1,4 @@
+-- Share of summarised cases that could not post bail, per county and race.
+SELECT county, defendant_race, count(*) AS n_cases, sum(unable_to_post_ind) AS n_unable,
+       sum(unable_to_post_ind) / count(*) AS share
+FROM ($case_stats) GROUP BY 1, 2
