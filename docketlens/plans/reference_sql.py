@@ -3,6 +3,7 @@
 Each ``sql/<query>.sql`` file is a DuckDB query over the stored tables
 registered as views under their table names.  A file may use another query's
 result as ``($other_query)``; the loader substitutes the other file's text.
+A literal dollar sign is written ``$$``.
 """
 
 from __future__ import annotations
