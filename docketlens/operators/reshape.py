@@ -11,18 +11,23 @@ from ..functions.render import value_text
 
 
 def to_field_values(df: DataFrame, id_cols: Sequence[str] = (),
-                    field_col: str = "field", value_col: str = "value") -> DataFrame:
+                    field_col: str = "field", value_col: str = "value",
+                    rendered: bool = True) -> DataFrame:
     """One row per input row and non-id column: ids, field name, value as text.
 
-    Values are rendered by type first (ISO dates, second timestamps, shortest
-    doubles), since columns of different types cannot share one value column.
+    Columns of different types cannot share one value column, so values
+    become text: rendered for readers (ISO dates, second timestamps, shortest
+    doubles without exponent), or, with ``rendered=False``, Spark's plain
+    string cast, which is cheaper and still keeps distinct values distinct.
     Null values are kept as null.
     """
     ids = list(id_cols)
     fields = [f for f in df.schema.fields if f.name not in ids]
-    entries = F.array(*[F.struct(F.lit(f.name).alias("f"),
-                                 value_text(F.col(f.name), f.dataType).alias("v"))
-                        for f in fields])
+
+    def text(f):
+        return value_text(F.col(f.name), f.dataType) if rendered else F.col(f.name).cast("string")
+
+    entries = F.array(*[F.struct(F.lit(f.name).alias("f"), text(f).alias("v")) for f in fields])
     return (df.select(*ids, F.explode(entries).alias("_fv"))
             .select(*ids, F.col("_fv.f").alias(field_col), F.col("_fv.v").alias(value_col)))
 

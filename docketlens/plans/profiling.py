@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.render import sql_type_name
+from ..operators.literal import literal_frame
 from ..operators.reshape import to_field_values
 from ..session import fresh_dir
 from ..sources.tables import read_catalog, read_table
@@ -51,7 +52,7 @@ def catalog_columns(catalog: Catalog) -> DataFrame:
     """Every column of every table with its 1-based position and type name."""
     rows = [(name, f.name, i + 1, sql_type_name(f.dataType))
             for name, df in catalog.items() for i, f in enumerate(df.schema.fields)]
-    return _spark(catalog).createDataFrame(rows, COLUMN_SCHEMA)
+    return literal_frame(_spark(catalog), rows, COLUMN_SCHEMA)
 
 
 def column_overlap(columns: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def table_stats(catalog: Catalog) -> DataFrame:
                                F.countDistinct("otn").alias("n_otn"))
              for name in _keyed_tables(catalog)]
     if not parts:
-        return _spark(catalog).createDataFrame([], TABLE_STATS_SCHEMA)
+        return literal_frame(_spark(catalog), [], TABLE_STATS_SCHEMA)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -100,13 +101,13 @@ def table_stats(catalog: Catalog) -> DataFrame:
 def column_stats(catalog: Catalog) -> DataFrame:
     """Fill count, exact distinct count and fill rate of every column.
 
-    Values are compared as text rendered from their type, which keeps every
-    distinct value distinct.  A column with no values still appears, with
+    Values are compared as their string cast, which keeps every distinct
+    value distinct.  A column with no values still appears, with
     zero counts, and an empty table has a null fill rate.
     """
     pairs, counts = None, None
     for name, df in catalog.items():
-        fv = to_field_values(df, field_col="column_name", value_col="value") \
+        fv = to_field_values(df, field_col="column_name", value_col="value", rendered=False) \
             .where(F.col("value").isNotNull()).withColumn("table_name", F.lit(name))
         n = df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("_table_rows"))
         pairs = fv if pairs is None else pairs.unionByName(fv)

@@ -31,6 +31,7 @@ from ..functions.identity import defendant_id
 from ..functions.money import OWED_CATEGORIES, cents
 from ..session import fresh_dir
 from ..operators.joins import broadcast_if_bounded
+from ..operators.literal import literal_frame
 from ..sources.extracts import MAX_FILES, split_fields, unquote
 from ..sources.fs import child_dirs
 from ..sources.tables import read_table, stream_table
@@ -189,17 +190,17 @@ def extract_case_summary(spark: SparkSession, root: str) -> DataFrame:
     base = root.rstrip("/")
     schema = "file_name string, n_good bigint, n_rejected bigint, n_defendants bigint"
     if not child_dirs(spark, f"{base}/lines"):
-        return spark.createDataFrame([], schema)
+        return literal_frame(spark, [], schema)
     files = (spark.read.parquet(f"{base}/lines").where(F.col("line_no") == 1)
              .select("file_name").distinct())
     good = (spark.read.parquet(f"{base}/cases")
             .groupBy("file_name").agg(F.count(F.lit(1)).alias("n_good"),
                                       F.countDistinct("DefendantID").alias("n_defendants"))) \
-        if child_dirs(spark, f"{base}/cases") else spark.createDataFrame(
+        if child_dirs(spark, f"{base}/cases") else literal_frame(spark,
             [], "file_name string, n_good bigint, n_defendants bigint")
     bad = (spark.read.parquet(f"{base}/quarantine")
            .groupBy("file_name").agg(F.count(F.lit(1)).alias("n_rejected"))) \
-        if child_dirs(spark, f"{base}/quarantine") else spark.createDataFrame(
+        if child_dirs(spark, f"{base}/quarantine") else literal_frame(spark,
             [], "file_name string, n_rejected bigint")
     return (files.join(good, "file_name", "left").join(bad, "file_name", "left")
             .select("file_name", F.coalesce("n_good", F.lit(0)).cast("long").alias("n_good"),

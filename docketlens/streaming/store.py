@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..operators.literal import literal_frame
 from ..sources.fs import child_dirs, has_success_marker
 
 PREFIX = "v="
@@ -59,4 +60,4 @@ def upsert_snapshot(updates: DataFrame, root: str, batch_id: int, keys: Sequence
 def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """The current table: newest committed snapshot, or empty."""
     df = latest(spark, root, schema)
-    return df if df is not None else spark.createDataFrame([], schema)
+    return df if df is not None else literal_frame(spark, [], schema)
