@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.render import value_text
+from .literal import quote_name, sql_literal
 
 
 def to_field_values(df: DataFrame, id_cols: Sequence[str] = (),
@@ -23,11 +24,13 @@ def to_field_values(df: DataFrame, id_cols: Sequence[str] = (),
     """
     ids = list(id_cols)
     fields = [f for f in df.schema.fields if f.name not in ids]
-
-    def text(f):
-        return value_text(F.col(f.name), f.dataType) if rendered else F.col(f.name).cast("string")
-
-    entries = F.array(*[F.struct(F.lit(f.name).alias("f"), text(f).alias("v")) for f in fields])
+    if not rendered:
+        # One generator expression, parsed once in the JVM.
+        pairs = ", ".join(f"{sql_literal(f.name)}, CAST({quote_name(f.name)} AS STRING)" for f in fields)
+        stack = f"stack({len(fields)}, {pairs}) AS ({quote_name(field_col)}, {quote_name(value_col)})"
+        return df.selectExpr(*[quote_name(i) for i in ids], stack)
+    entries = F.array(*[F.struct(F.lit(f.name).alias("f"),
+                                 value_text(F.col(f.name), f.dataType).alias("v")) for f in fields])
     return (df.select(*ids, F.explode(entries).alias("_fv"))
             .select(*ids, F.col("_fv.f").alias(field_col), F.col("_fv.v").alias(value_col)))
 
