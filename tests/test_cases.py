@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import assert_same_rows, duckdb_rows
+from compare import assert_same_rows, duckdb_rows, normalized
 from docketlens.plans import cases as c
 from docketlens.plans.reference_sql import query_sql
 
@@ -137,3 +137,17 @@ def test_docket_groups_match_union_find(spark, request, which):
     expected = _union_find_groups(folder)
     got = {r.docket_number: (r.group_id, r.group_size) for r in c.docket_groups_at(spark, folder).collect()}
     assert got == expected
+
+
+def test_box_stats_large_group_path_matches_small(spark, sf001):
+    import os
+
+    from docketlens.operators.box_stats import box_stats
+    fin = spark.read.parquet(os.path.join(sf001, "financial_records.parquet"))
+    # A null group, repeated values and groups on both sides of the size threshold.
+    fin = fin.withColumn("g", fin.assessment_category).union(
+        fin.limit(50).withColumn("g", fin.otn.substr(1, 0).cast("string").substr(5, 1)))
+    exact = box_stats(fin, ["g"], "balance", large_group_rows=10 ** 9)
+    bracketed = box_stats(fin, ["g"], "balance", large_group_rows=20, accuracy=100)
+    assert normalized(exact.collect()) == normalized(bracketed.collect())
+    assert exact.count() == fin.select("g").distinct().count()
