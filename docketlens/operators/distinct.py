@@ -18,7 +18,9 @@ def approx_distinct_counts(df: DataFrame, group_cols: Sequence[str], column: str
     relative standard deviation a 10% error is a ten-sigma event.  Groups
     whose estimate is below ``exact_below`` are counted exactly instead: only
     their (group, value) pairs are de-duplicated, which is at most
-    ``exact_below`` pairs per group, so small groups are always exact.
+    ``exact_below`` pairs per group, so small groups are always exact.  The
+    list of small groups has one row per group; adaptive execution broadcasts
+    it when its measured size is small.
     """
     groups = list(group_cols)
     est = (df.groupBy(*groups)
@@ -26,7 +28,7 @@ def approx_distinct_counts(df: DataFrame, group_cols: Sequence[str], column: str
                 F.approx_count_distinct(column, rsd).alias("_est")))
     small = est.where(F.col("_est") < exact_below).select(*groups)
     exact = (df.where(F.col(column).isNotNull())
-             .join(F.broadcast(small), [df[g].eqNullSafe(small[g]) for g in groups], "left_semi")
+             .join(small, [df[g].eqNullSafe(small[g]) for g in groups], "left_semi")
              .select(*groups, column).distinct()
              .groupBy(*groups).agg(F.count(F.lit(1)).alias("_exact")))
     joined = est.join(exact, [est[g].eqNullSafe(exact[g]) for g in groups], "left")
