@@ -234,6 +234,30 @@ def judge_yearly_counts(supervision: DataFrame, prefix: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def supervision_length_trend(supervision: DataFrame) -> DataFrame:
+    """Per county and sentence year: supervision sentences and mean lengths in years."""
+    return (supervision.groupBy("county", F.year("sentence_date").cast("int").alias("year"))
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.avg("min_dur_years").alias("mean_min_years"),
+                 F.avg("max_dur_years").alias("mean_max_years")))
+
+
+def representation_plea_rates(attorneys: DataFrame, sentences: DataFrame,
+                              plea: str = NEGOTIATED_PLEA) -> DataFrame:
+    """Per representation type: sentenced dockets and the share with a negotiated plea.
+
+    A docket counts once for each representation type among its attorney rows.
+    Both sides are reduced to one row per docket (and type) before the join.
+    """
+    pleas = (sentences.groupBy(DOCKET)
+             .agg(F.max(F.when(F.col("case_disposition") == plea, 1).otherwise(0)).alias("_p")))
+    types = attorneys.select(DOCKET, "representation_type").distinct()
+    return (types.join(pleas, DOCKET)
+            .groupBy("representation_type")
+            .agg(F.count(F.lit(1)).alias("n_dockets"), F.sum("_p").cast("long").alias("n_negotiated"))
+            .withColumn("share", F.col("n_negotiated") / F.col("n_dockets")))
+
+
 # ------------------------------------------------------------- offenses
 
 
@@ -386,6 +410,15 @@ def judge_yearly_counts_at(spark: SparkSession, folder: str, prefix: str = "S")
     return judge_yearly_counts(supervision_lengths_at(spark, folder), prefix)
 
 
+def supervision_length_trend_at(spark: SparkSession, folder: str) -> DataFrame:
+    return supervision_length_trend(supervision_lengths_at(spark, folder))
+
+
+def representation_plea_rates_at(spark: SparkSession, folder: str) -> DataFrame:
+    a, s = _tables(spark, folder, "attorney_records", "sentence_records")
+    return representation_plea_rates(a, s)
+
+
 def offense_judge_demographics_at(spark: SparkSession, folder: str,
                                   title: str = RETAIL_THEFT_TITLE,
                                   section: str = RETAIL_THEFT_SECTION) -> DataFrame:

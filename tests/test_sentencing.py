@@ -29,6 +29,8 @@ JOBS = {
     "judge_list_per_docket": s.judge_list_per_docket_at,
     "judge_plea_rates": s.judge_plea_rates_at,
     "distinct_values": s.distinct_races_at,
+    "supervision_length_trend": s.supervision_length_trend_at,
+    "representation_plea_rates": s.representation_plea_rates_at,
 }
 
 
