@@ -158,3 +158,14 @@ def test_load_text_catalog(spark, sf001):
     t = spark.table("extract_catalog.cpcms_case_data")
     assert dict(t.dtypes)["filed_date"] == "date"
     assert dict(t.dtypes)["defendant_zip_code"] == "string"
+
+
+@pytest.mark.parametrize("name,job", [("normalize_names", ig.normalize_names_at),
+                                      ("cast_by_name", ig.cast_by_name_at)])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_names_match_sql(spark, request, name, job, which):
+    from compare import assert_same_rows
+    from docketlens.plans.reference_sql import query_sql
+
+    folder = request.getfixturevalue(which)
+    assert_same_rows(job(spark, folder), folder, query_sql(name))
