@@ -16,9 +16,10 @@ def double_text(col: Column) -> Column:
     digits and lose only trailing zeros.
     """
     plain = col.cast("string")
-    wide = F.regexp_replace(col.cast("decimal(38,12)").cast("string"), r"0+$", "")
+    wide = F.regexp_replace(col.try_cast("decimal(38,18)").cast("string"), r"0+$", "")
     wide = F.when(wide.endswith("."), F.concat(wide, F.lit("0"))).otherwise(wide)
-    return F.when(plain.contains("E"), wide).otherwise(plain)
+    # Magnitudes beyond the decimal's range keep Spark's own text.
+    return F.when(plain.contains("E"), F.coalesce(wide, plain)).otherwise(plain)
 
 
 def value_text(col: Column, data_type: T.DataType) -> Column:

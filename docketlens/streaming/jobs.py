@@ -162,7 +162,9 @@ def _resolve_extract_batch(root: str) -> Callable[[DataFrame, int], None]:
             .write.mode("overwrite").parquet(f"{base}/quarantine/batch_id={batch_id}")
         row = F.map_from_arrays("header", "fields")
         good = ready.where(F.col("good")).select("file_name", "line_no", row.alias("row"))
-        names = sorted({n for r in heads.select("header").collect() for n in r["header"]})
+        names = []
+        for r in heads.orderBy("file_name").select("header").collect():
+            names += [n for n in r["header"] if n not in names]
         kept = [n for n in names if n not in ("DefendantName",)]
         cols = [F.col("row")[n].alias(n) if n != "DefendantDOB"
                 else F.trunc(F.to_date(F.col("row")[n], "yyyy-MM-dd"), "month").alias(n)
