@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions.durations import age_in_years
 from ..functions.identity import birth_month, defendant_id_from_date
@@ -152,6 +153,82 @@ def unable_to_post_by_county(stats: DataFrame) -> DataFrame:
             .withColumn("share", F.col("n_unable") / F.col("n_cases")))
 
 
+# Lower bounds of the bail amount bands, in dollars; the last band is open-ended.
+BAIL_BAND_EDGES = (0, 1000, 5000, 10000, 25000, 50000, 100000)
+
+
+def _bail_band(amount: F.Column, edges: tuple) -> tuple[F.Column, F.Column, F.Column]:
+    """Label, lower and upper bound of the band holding ``amount``."""
+    label = F.when(amount.isNull(), F.lit("unknown")).when(amount < edges[0], F.lit(f"below {edges[0]}"))
+    low = F.when(amount.isNull() | (amount < edges[0]), F.lit(None).cast("double"))
+    high = F.when(amount.isNull(), F.lit(None).cast("double")).when(amount < edges[0],
+                                                                      F.lit(float(edges[0])))
+    for lo, hi in zip(edges, edges[1:]):
+        inside = amount < hi
+        label, low, high = (label.when(inside, F.lit(f"{lo}-{hi}")), low.when(inside, F.lit(float(lo))),
+                            high.when(inside, F.lit(float(hi))))
+    return (label.otherwise(F.lit(f"{edges[-1]}+")), low.otherwise(F.lit(float(edges[-1]))),
+            high.otherwise(F.lit(None).cast("double")))
+
+
+def bail_to_outcome(cases: DataFrame, sentences: DataFrame, bail: DataFrame,
+                    confinements: DataFrame, edges: tuple = BAIL_BAND_EDGES) -> DataFrame:
+    """Per bail amount band: dockets held for want of bail and the sentence types that followed.
+
+    A docket's bail is its largest 'Set' amount.  Its defendant could not post
+    bail when a confinement of the originating lower-court docket gives that
+    reason (compared trimmed and case-blind).  One row per band and sentence
+    type: the band's dockets, how many were held and how many were sentenced,
+    then the dockets with at least one sentence of that type, how many of them
+    were held, and their share of the band's sentenced dockets.  A band with no
+    sentenced docket keeps one row with null type columns.
+
+    Each input is first reduced to one row per docket (the sentence types of a
+    docket become a set bounded by the number of types), so every join is
+    between per-docket aggregates on the same key.  The sets are then
+    outer-exploded and aggregated once per band and type, the first element of
+    each docket carrying its band counts; band totals are a window over that
+    small result (at most bands x types rows), so each input is scanned once.
+    """
+    if not edges or list(edges) != sorted(set(edges)):
+        raise ValueError("band edges must be distinct and ascending")
+    label, low, high = _bail_band(F.col("bail_amount"), tuple(edges))
+    banded = bail_set(bail).select(DOCKET, label.alias("bail_band"), low.alias("band_low"),
+                                   high.alias("band_high"))
+    reason = F.lower(F.btrim(F.col("confinement_reason")))
+    held_orig = (confinements.where(reason == UNABLE_TO_POST.lower())
+                 .select(F.col(DOCKET).alias("originating_docket_number")).distinct())
+    held = (cases.select(DOCKET, "originating_docket_number")
+            .join(held_orig, "originating_docket_number", "left_semi")
+            .select(DOCKET).distinct().withColumn("_held", F.lit(1)))
+    types = (sentences.groupBy(DOCKET)
+             .agg(F.collect_set(F.struct("sentence_type")).alias("_types")))
+    band_keys = ["bail_band", "band_low", "band_high"]
+    per_type = (banded.join(held, DOCKET, "left").join(types, DOCKET, "left")
+                .select(*band_keys, F.coalesce("_held", F.lit(0)).alias("_held"),
+                        F.posexplode_outer("_types").alias("_pos", "_t")))
+    first = F.col("_pos").isNull() | (F.col("_pos") == 0)
+    agg = (per_type.groupBy(*band_keys, F.col("_t.sentence_type").alias("sentence_type"),
+                            F.col("_t").isNull().alias("_unsentenced"))
+           .agg(F.sum(F.when(first, 1).otherwise(0)).alias("_d"),
+                F.sum(F.when(first, F.col("_held")).otherwise(0)).alias("_h"),
+                F.sum(F.when(F.col("_pos") == 0, 1).otherwise(0)).alias("_s"),
+                F.count(F.lit(1)).alias("_n"), F.sum("_held").alias("_nh")))
+    band = Window.partitionBy("bail_band")
+    totals = agg.select(*band_keys, "sentence_type", "_unsentenced", "_n", "_nh",
+                        F.sum("_d").over(band).cast("long").alias("n_dockets"),
+                        F.sum("_h").over(band).cast("long").alias("n_unable_to_post"),
+                        F.sum("_s").over(band).cast("long").alias("n_sentenced"))
+    kept = totals.where(~F.col("_unsentenced") | (F.col("n_sentenced") == 0))
+    typed = ~F.col("_unsentenced")
+    n_type = F.when(typed, F.col("_n")).cast("long")
+    return kept.select(*band_keys, "n_dockets", "n_unable_to_post",
+                       (F.col("n_unable_to_post") / F.col("n_dockets")).alias("share_unable_to_post"),
+                       "n_sentenced", "sentence_type", n_type.alias("n_type_dockets"),
+                       F.when(typed, F.col("_nh")).cast("long").alias("n_type_unable_to_post"),
+                       (n_type / F.col("n_sentenced")).alias("share_of_sentenced"))
+
+
 def cross_court_confinements(cases: DataFrame, confinements: DataFrame) -> DataFrame:
     """Each case row with the confinements of its originating lower-court docket."""
     conf = confinements.select(F.col(DOCKET).alias("_conf_docket"), "confinement_type",
@@ -302,3 +379,9 @@ def defendant_repeat_dockets_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def docket_groups_at(spark: SparkSession, folder: str) -> DataFrame:
     return docket_groups(read_table(spark, folder, "case_records"))
+
+
+def bail_to_outcome_at(spark: SparkSession, folder: str) -> DataFrame:
+    c, s, b, lc = _t(spark, folder, "case_records", "sentence_records", "bail_actions",
+                     "lower_court_confinements")
+    return bail_to_outcome(c, s, b, lc)

@@ -12,6 +12,7 @@ JOBS = {
     "money_owed": c.money_owed_at,
     "county_money_owed": c.county_money_owed_at,
     "bail_set": c.bail_set_at,
+    "bail_to_outcome": c.bail_to_outcome_at,
     "current_bail": c.current_bail_at,
     "docket_indicators": c.docket_indicators_at,
     "case_stats": c.case_stats_at,
@@ -151,3 +152,28 @@ def test_box_stats_large_group_path_matches_small(spark, sf001):
     bracketed = box_stats(fin, ["g"], "balance", large_group_rows=20, accuracy=100)
     assert normalized(exact.collect()) == normalized(bracketed.collect())
     assert exact.count() == fin.select("g").distinct().count()
+
+
+def test_bail_to_outcome_example(spark):
+    bail = spark.createDataFrame(
+        [("D1", "Set", 500.0), ("D1", "Set", 2000.0), ("D2", "Set", None), ("D3", "Set", -5.0),
+         ("D4", "Set", 150000.0), ("D5", "Revoke", 10.0), ("D6", "Set", 999.0)],
+        "docket_number string, bail_action string, bail_set_amount double")
+    cases = spark.createDataFrame([("D1", "M1"), ("D1", "M1"), ("D2", "M2"), ("D4", "M4"), ("D6", None)],
+                                  "docket_number string, originating_docket_number string")
+    conf = spark.createDataFrame([("M1", "unable to post bail "), ("M2", "Other"), ("M4", None)],
+                                 "docket_number string, confinement_reason string")
+    sent = spark.createDataFrame([("D1", "Probation"), ("D1", "Probation"), ("D1", None), ("D2", "Parole"),
+                                  ("D5", "Probation"), ("D6", "Parole")],
+                                 "docket_number string, sentence_type string")
+    rows = {(r.bail_band, r.sentence_type): (r.n_dockets, r.n_unable_to_post, r.n_sentenced,
+                                             r.n_type_dockets, r.n_type_unable_to_post)
+            for r in c.bail_to_outcome(cases, sent, bail, conf).collect()}
+    assert rows == {
+        ("0-1000", "Parole"): (1, 0, 1, 1, 0),
+        ("1000-5000", "Probation"): (1, 1, 1, 1, 1),
+        ("1000-5000", None): (1, 1, 1, 1, 1),
+        ("unknown", "Parole"): (1, 0, 1, 1, 0),
+        ("below 0", None): (1, 0, 0, None, None),
+        ("100000+", None): (1, 0, 0, None, None),
+    }
