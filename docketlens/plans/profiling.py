@@ -10,7 +10,7 @@ aggregates are unioned into a single job.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,10 +48,15 @@ def _spark(catalog: Catalog) -> SparkSession:
     return next(iter(catalog.values())).sparkSession
 
 
-def catalog_columns(catalog: Catalog) -> DataFrame:
-    """Every column of every table with its 1-based position and type name."""
+def catalog_columns(catalog: Catalog, keep: Callable[[str], bool] | None = None) -> DataFrame:
+    """Every column of every table with its 1-based position and type name.
+
+    ``keep``, given a column name, says whether to list it; positions stay
+    those of the full table.
+    """
     rows = [(name, f.name, i + 1, sql_type_name(f.dataType))
-            for name, df in catalog.items() for i, f in enumerate(df.schema.fields)]
+            for name, df in catalog.items() for i, f in enumerate(df.schema.fields)
+            if keep is None or keep(f.name)]
     return literal_frame(_spark(catalog), rows, COLUMN_SCHEMA)
 
 
@@ -98,24 +103,34 @@ def table_stats(catalog: Catalog) -> DataFrame:
     return out
 
 
-def column_stats(catalog: Catalog) -> DataFrame:
+def column_stats(catalog: Catalog, keep: Callable[[str], bool] | None = None) -> DataFrame:
     """Fill count, exact distinct count and fill rate of every column.
 
     Values are compared as their string cast, which keeps every distinct
     value distinct.  A column with no values still appears, with
-    zero counts, and an empty table has a null fill rate.
+    zero counts, and an empty table has a null fill rate.  ``keep`` limits
+    the work to the columns whose names it accepts; tables with none of them
+    are left out.
     """
     pairs, counts = None, None
     for name, df in catalog.items():
+        if keep is not None:
+            kept = [c for c in df.columns if keep(c)]
+            if not kept:
+                continue
+            df = df.select(*kept)
         fv = to_field_values(df, field_col="column_name", value_col="value", rendered=False) \
             .where(F.col("value").isNotNull()).withColumn("table_name", F.lit(name))
         n = df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("_table_rows"))
         pairs = fv if pairs is None else pairs.unionByName(fv)
         counts = n if counts is None else counts.unionByName(n)
+    if pairs is None:
+        return literal_frame(_spark(catalog), [], COLUMN_STATS_SCHEMA)
     per_value = pairs.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("_c"))
     per_column = (per_value.groupBy("table_name", "column_name")
                   .agg(F.sum("_c").alias("n_with_data"), F.count(F.lit(1)).alias("n_distinct")))
-    cols = catalog_columns(catalog)
+    cols = catalog_columns({n: d for n, d in catalog.items() if keep is None or any(map(keep, d.columns))},
+                           keep)
     joined = (cols.join(per_column, ["table_name", "column_name"], "left")
               .join(counts, "table_name", "left"))
     n_with = F.coalesce(F.col("n_with_data"), F.lit(0)).cast("long")
@@ -234,9 +249,23 @@ def profile_catalog(catalog: Catalog, out_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ jobs
 
 
-def _actions(spark: SparkSession, folder: str) -> DataFrame:
+def _actions(spark: SparkSession, folder: str, keep: Callable[[str], bool] | None = None) -> DataFrame:
+    """Column actions of the stored catalog, computed once and stored.
+
+    The result has one row per catalog column, so its size is set by the
+    schemas, not by the data.  Jobs that read it more than once (self-joins,
+    ranks) would otherwise repeat every table scan per reference; writing it
+    once below the shared folder and reading it back cuts that lineage.
+    """
     catalog = read_catalog(spark, folder)
-    return column_actions(column_stats(catalog), table_stats(catalog))
+    path = fresh_dir(spark, "column-actions")
+    column_actions(column_stats(catalog, keep), table_stats(catalog)).write.parquet(path)
+    return spark.read.schema(ACTION_SCHEMA).parquet(path)
+
+
+def _is_docket_column(name: str) -> bool:
+    """Whether a column reads as docket_number once docket aliases are unified."""
+    return re.sub(DOCKET_ALIASES, "docket_number", name) == "docket_number"
 
 
 def catalog_columns_at(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,7 +305,9 @@ def shared_keys_at(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def docket_grain_at(spark: SparkSession, folder: str) -> DataFrame:
-    return docket_grain(shared_keys(_actions(spark, folder)))
+    # Only docket columns reach the result, and each column's statistics and
+    # action depend on that column alone, so the others are not profiled.
+    return docket_grain(shared_keys(_actions(spark, folder, _is_docket_column)))
 
 
 def docket_trace_at(spark: SparkSession, folder: str, docket: str = "CP-51-CR-0000000-2015",
