@@ -229,6 +229,36 @@ def bail_to_outcome(cases: DataFrame, sentences: DataFrame, bail: DataFrame,
                        (n_type / F.col("n_sentenced")).alias("share_of_sentenced"))
 
 
+def time_to_sentence(cases: DataFrame, sentences: DataFrame) -> DataFrame:
+    """Days from a docket's filing to its first sentence, per county and filing year.
+
+    A docket's filing date is the earliest over its case rows (its county the
+    smallest, should rows disagree) and its first sentence the earliest
+    sentence date.  Per county and filing year: exact box statistics of the
+    days between them, their mean, and how many dockets were sentenced before
+    they were filed (negative days, kept in every statistic).  Dockets without
+    a filing date or a sentence are left out.
+
+    Both sides are reduced to one row per docket before the join; the box
+    statistics count rows per distinct day value, so no group is sorted whole.
+    """
+    filed = (cases.groupBy(DOCKET)
+             .agg(F.min("filed_date").alias("_filed"), F.min("county").alias("county")))
+    first = sentences.groupBy(DOCKET).agg(F.min("sentence_date").alias("_first"))
+    days = (filed.join(first, DOCKET)
+            .where(F.col("_filed").isNotNull() & F.col("_first").isNotNull())
+            .select("county", F.year("_filed").alias("filed_year"),
+                    F.datediff(F.to_date("_first"), F.col("_filed")).cast("double").alias("days")))
+    groups = ["county", "filed_year"]
+    extra = (days.groupBy(*groups)
+             .agg(F.avg("days").alias("mean_days"),
+                  F.sum(F.when(F.col("days") < 0, 1).otherwise(0)).cast("long").alias("n_before_filing"))
+             .withColumnsRenamed({g: f"_{g}" for g in groups}))
+    stats = box_stats(days, groups, "days")
+    joined = stats.join(extra, [stats[g].eqNullSafe(extra[f"_{g}"]) for g in groups])
+    return joined.select(*stats.columns, "mean_days", "n_before_filing")
+
+
 def cross_court_confinements(cases: DataFrame, confinements: DataFrame) -> DataFrame:
     """Each case row with the confinements of its originating lower-court docket."""
     conf = confinements.select(F.col(DOCKET).alias("_conf_docket"), "confinement_type",
@@ -385,3 +415,8 @@ def bail_to_outcome_at(spark: SparkSession, folder: str) -> DataFrame:
     c, s, b, lc = _t(spark, folder, "case_records", "sentence_records", "bail_actions",
                      "lower_court_confinements")
     return bail_to_outcome(c, s, b, lc)
+
+
+def time_to_sentence_at(spark: SparkSession, folder: str) -> DataFrame:
+    c, s = _t(spark, folder, "case_records", "sentence_records")
+    return time_to_sentence(c, s)

@@ -13,6 +13,7 @@ JOBS = {
     "county_money_owed": c.county_money_owed_at,
     "bail_set": c.bail_set_at,
     "bail_to_outcome": c.bail_to_outcome_at,
+    "time_to_sentence": c.time_to_sentence_at,
     "current_bail": c.current_bail_at,
     "docket_indicators": c.docket_indicators_at,
     "case_stats": c.case_stats_at,
@@ -177,3 +178,20 @@ def test_bail_to_outcome_example(spark):
         ("below 0", None): (1, 0, 0, None, None),
         ("100000+", None): (1, 0, 0, None, None),
     }
+
+
+def test_time_to_sentence_example(spark):
+    import datetime as dt
+    d = dt.date
+    cases = spark.createDataFrame(
+        [("D1", "X", d(2020, 1, 10)), ("D1", "X", d(2020, 1, 1)), ("D2", "X", d(2020, 3, 1)),
+         ("D3", "X", None), ("D4", "X", d(2020, 5, 1)), ("D5", None, d(2021, 1, 1))],
+        "docket_number string, county string, filed_date date")
+    ts = dt.datetime
+    sent = spark.createDataFrame(
+        [("D1", ts(2020, 1, 11, 9)), ("D1", ts(2020, 2, 1)), ("D2", ts(2020, 2, 20)),
+         ("D3", ts(2020, 1, 1)), ("D5", ts(2021, 1, 3, 23, 59))],
+        "docket_number string, sentence_date timestamp")
+    got = {(r.county, r.filed_year): (r.n, r.median, r.mean_days, r.n_before_filing)
+           for r in c.time_to_sentence(cases, sent).collect()}
+    assert got == {("X", 2020): (2, 0.0, 0.0, 1), (None, 2021): (1, 2.0, 2.0, 0)}
