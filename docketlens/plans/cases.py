@@ -195,12 +195,7 @@ def bail_to_outcome(cases: DataFrame, sentences: DataFrame, bail: DataFrame,
     label, low, high = _bail_band(F.col("bail_amount"), tuple(edges))
     banded = bail_set(bail).select(DOCKET, label.alias("bail_band"), low.alias("band_low"),
                                    high.alias("band_high"))
-    reason = F.lower(F.btrim(F.col("confinement_reason")))
-    held_orig = (confinements.where(reason == UNABLE_TO_POST.lower())
-                 .select(F.col(DOCKET).alias("originating_docket_number")).distinct())
-    held = (cases.select(DOCKET, "originating_docket_number")
-            .join(held_orig, "originating_docket_number", "left_semi")
-            .select(DOCKET).distinct().withColumn("_held", F.lit(1)))
+    held = _held_dockets(cases, confinements).withColumn("_held", F.lit(1))
     types = (sentences.groupBy(DOCKET)
              .agg(F.collect_set(F.struct("sentence_type")).alias("_types")))
     band_keys = ["bail_band", "band_low", "band_high"]
@@ -229,6 +224,50 @@ def bail_to_outcome(cases: DataFrame, sentences: DataFrame, bail: DataFrame,
                        (n_type / F.col("n_sentenced")).alias("share_of_sentenced"))
 
 
+def _held_dockets(cases: DataFrame, confinements: DataFrame) -> DataFrame:
+    """Dockets whose originating docket has an 'Unable to Post Bail' confinement.
+
+    The reason is compared trimmed and case-blind; one row per docket.
+    """
+    reason = F.lower(F.btrim(F.col("confinement_reason")))
+    held_orig = (confinements.where(reason == UNABLE_TO_POST.lower())
+                 .select(F.col(DOCKET).alias("originating_docket_number")).distinct())
+    return (cases.select(DOCKET, "originating_docket_number")
+            .join(held_orig, "originating_docket_number", "left_semi")
+            .select(DOCKET).distinct())
+
+
+def bail_authority_report(bail: DataFrame, cases: DataFrame, confinements: DataFrame) -> DataFrame:
+    """Bail set by each issuing authority and how often its defendants were held.
+
+    Per ``bail_action_authority``: the dockets it set bail on, exact box
+    statistics of the largest amount it set per docket, and how many of those
+    dockets' defendants could not post bail (see ``bail_to_outcome``).  Set
+    actions without an amount count as dockets but not as amounts.
+
+    Actions are reduced to one row per (authority, docket) first, so an
+    authority with a third of all actions is split by docket across tasks;
+    the box statistics bound each group's work by its distinct amounts.
+    """
+    per_docket = (bail.where(F.col("bail_action") == BAIL_SET)
+                  .groupBy("bail_action_authority", DOCKET)
+                  .agg(F.max("bail_set_amount").alias("amount")))
+    flagged = (per_docket.join(_held_dockets(cases, confinements).withColumn("_held", F.lit(1)),
+                               DOCKET, "left")
+               .withColumn("_held", F.coalesce("_held", F.lit(0))))
+    counts = (flagged.groupBy(F.col("bail_action_authority").alias("_authority"))
+              .agg(F.count(F.lit(1)).alias("n_dockets"),
+                   F.sum("_held").cast("long").alias("n_unable_to_post")))
+    stats = box_stats(flagged, ["bail_action_authority"], "amount")
+    joined = counts.join(stats, counts["_authority"].eqNullSafe(stats["bail_action_authority"]), "left")
+    return joined.select(F.col("_authority").alias("bail_action_authority"), "n_dockets",
+                         F.coalesce("n", F.lit(0)).cast("long").alias("n_amounts"),
+                         "q1", "median", "q3", "whisker_low", "whisker_high",
+                         F.coalesce("n_outliers", F.lit(0)).cast("long").alias("n_outliers"),
+                         "n_unable_to_post",
+                         (F.col("n_unable_to_post") / F.col("n_dockets")).alias("share_unable_to_post"))
+
+
 def time_to_sentence(cases: DataFrame, sentences: DataFrame) -> DataFrame:
     """Days from a docket's filing to its first sentence, per county and filing year.
 
@@ -420,3 +459,8 @@ def bail_to_outcome_at(spark: SparkSession, folder: str) -> DataFrame:
 def time_to_sentence_at(spark: SparkSession, folder: str) -> DataFrame:
     c, s = _t(spark, folder, "case_records", "sentence_records")
     return time_to_sentence(c, s)
+
+
+def bail_authority_report_at(spark: SparkSession, folder: str) -> DataFrame:
+    b, c, lc = _t(spark, folder, "bail_actions", "case_records", "lower_court_confinements")
+    return bail_authority_report(b, c, lc)

@@ -14,6 +14,7 @@ JOBS = {
     "bail_set": c.bail_set_at,
     "bail_to_outcome": c.bail_to_outcome_at,
     "time_to_sentence": c.time_to_sentence_at,
+    "bail_authority_report": c.bail_authority_report_at,
     "current_bail": c.current_bail_at,
     "docket_indicators": c.docket_indicators_at,
     "case_stats": c.case_stats_at,
@@ -195,3 +196,17 @@ def test_time_to_sentence_example(spark):
     got = {(r.county, r.filed_year): (r.n, r.median, r.mean_days, r.n_before_filing)
            for r in c.time_to_sentence(cases, sent).collect()}
     assert got == {("X", 2020): (2, 0.0, 0.0, 1), (None, 2021): (1, 2.0, 2.0, 0)}
+
+
+def test_bail_authority_report_example(spark):
+    bail = spark.createDataFrame(
+        [("A", "D1", "Set", 100.0), ("A", "D1", "Set", 300.0), ("A", "D2", "Set", None),
+         ("A", "D3", "Change", 50.0), (None, "D3", "Set", 10.0), ("B", "D4", "Set", None)],
+        "bail_action_authority string, docket_number string, bail_action string, bail_set_amount double")
+    cases = spark.createDataFrame([("D1", "M1"), ("D3", "M3")],
+                                  "docket_number string, originating_docket_number string")
+    conf = spark.createDataFrame([("M1", "Unable to Post Bail"), ("M3", "UNABLE TO POST BAIL")],
+                                 "docket_number string, confinement_reason string")
+    got = {r.bail_action_authority: (r.n_dockets, r.n_amounts, r.median, r.n_unable_to_post)
+           for r in c.bail_authority_report(bail, cases, conf).collect()}
+    assert got == {"A": (2, 1, 300.0, 1), None: (1, 1, 10.0, 1), "B": (1, 0, None, 0)}
