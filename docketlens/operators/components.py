@@ -4,9 +4,12 @@ Entities (for example dockets) are linked when they share a key value (an
 offense tracking number, an originating docket).  Components are found by
 label propagation through the keys: every entity starts with its own id as
 label; each round, every key takes the smallest label among its entities, and
-every entity takes the smallest label among its keys.  Labels only decrease
-and the loop ends when no label changes; the final label is the smallest id
-in the component.
+every entity takes the smallest label among its keys.  Each round then
+shortcuts: an entity takes the label of its label (a label is always an
+entity of the same component, with a label no larger), so a chain of linked
+entities is followed in jumps that double instead of one link per round.
+Labels only decrease and the loop ends when no label changes; the final label
+is the smallest id in the component.
 
 Each round is two aggregations and two equi-joins, all partial-aggregated, so
 a key shared by a third of all entities costs one row per map task before the
@@ -44,9 +47,18 @@ def connected_components(memberships: DataFrame, entity: str = "entity", key: st
     for _ in range(max_rounds):
         key_label = (links.join(labels, "e").groupBy("k").agg(F.min("label").alias("kl")))
         offered = links.join(key_label, "k").groupBy("e").agg(F.min("kl").alias("offered"))
-        updated = (labels.join(offered, "e", "left")
-                   .select("e", F.least("label", F.coalesce("offered", "label")).alias("label"),
-                           (F.col("offered") < F.col("label")).alias("changed")))
+        hooked = (labels.join(offered, "e", "left")
+                  .select("e", F.least("label", F.coalesce("offered", "label")).alias("label"),
+                          F.coalesce(F.col("offered") < F.col("label"), F.lit(False))
+                          .alias("changed")))
+        hooked = hooked.checkpoint(eager=True)
+        # A hot label held by many entities is one join key with a single
+        # matching row, which the skew-join split of adaptive execution handles.
+        of_label = hooked.select(F.col("e").alias("label"), F.col("label").alias("jump"))
+        updated = (hooked.join(of_label, "label", "left")
+                   .select("e", F.least("label", F.coalesce("jump", "label")).alias("label"),
+                           (F.col("changed") | F.coalesce(F.col("jump") < F.col("label"),
+                                                          F.lit(False))).alias("changed")))
         updated = updated.checkpoint(eager=True)
         n_changed = updated.where(F.col("changed")).count()
         labels = updated.select("e", "label")

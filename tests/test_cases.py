@@ -210,3 +210,58 @@ def test_bail_authority_report_example(spark):
     got = {r.bail_action_authority: (r.n_dockets, r.n_amounts, r.median, r.n_unable_to_post)
            for r in c.bail_authority_report(bail, cases, conf).collect()}
     assert got == {"A": (2, 1, 300.0, 1), None: (1, 1, 10.0, 1), "B": (1, 0, None, 0)}
+
+
+def _union_find(pairs, extra=()):
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    first_of_key = {}
+    for e, k in pairs:
+        if k is None:
+            continue
+        find(e)
+        if k in first_of_key:
+            a, b = find(e), find(first_of_key[k])
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+        else:
+            first_of_key[k] = e
+    for e in extra:
+        find(e)
+    groups = {}
+    for e in parent:
+        groups.setdefault(find(e), []).append(e)
+    return {e: min(g) for g in groups.values() for e in g}
+
+
+def test_connected_components_long_chains_in_few_rounds(spark):
+    from docketlens.operators.components import connected_components
+
+    # Two chains of 300 entities linked one key at a time, listed in reverse
+    # so the smallest id sits at the far end, plus a star, a repeated pair,
+    # a null key (its entity is left out unless listed) and entities without
+    # keys.
+    pairs = []
+    for base in (0, 1000):
+        for i in range(300):
+            e = base + i
+            if i > 0:
+                pairs.append((e, f"c{base}-{i}"))
+            if i < 299:
+                pairs.append((e, f"c{base}-{i + 1}"))
+    pairs += [(5000 + i, "hub") for i in range(50)] + [(5001, "hub"), (6000, None)]
+    pairs.reverse()
+    extra = [7000, 7001]
+    members = spark.createDataFrame(pairs, "entity long, key string")
+    entities = spark.createDataFrame([(e,) for e in extra], "entity long")
+    # A chain of 300 needs about 300 rounds when labels move one link per
+    # round; shortcutting needs about log2(300) of them.
+    got = {r.entity: r.component for r in
+           connected_components(members, entities=entities, max_rounds=25).collect()}
+    assert got == _union_find(pairs, extra)
