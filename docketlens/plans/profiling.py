@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.render import sql_type_name
-from ..operators.literal import literal_frame
+from ..operators.literal import literal_frame, quote_name
 from ..operators.reshape import to_field_values
 from ..session import fresh_dir
 from ..sources.tables import read_catalog, read_table
@@ -112,26 +112,33 @@ def column_stats(catalog: Catalog, keep: Callable[[str], bool] | None = None) ->
     the work to the columns whose names it accepts; tables with none of them
     are left out.
     """
-    pairs, counts = None, None
+    pairs, counts, names = None, None, []
     for name, df in catalog.items():
-        if keep is not None:
-            kept = [c for c in df.columns if keep(c)]
-            if not kept:
-                continue
-            df = df.select(*kept)
-        fv = to_field_values(df, field_col="column_name", value_col="value", rendered=False) \
-            .where(F.col("value").isNotNull()).withColumn("table_name", F.lit(name))
+        # Cells are keyed by table index and 1-based column position, which
+        # hash and shuffle cheaper than name strings; names are joined back
+        # onto the small per-column result.
+        kept = [(i + 1, f.name) for i, f in enumerate(df.schema.fields) if keep is None or keep(f.name)]
+        if not kept:
+            continue
+        t = len(names)
+        names.append((t, name))
+        items = ", ".join(f"{pos}, CAST({quote_name(col)} AS STRING)" for pos, col in kept)
+        fv = (df.selectExpr(f"{t} AS _t", f"stack({len(kept)}, {items}) AS (_pos, value)")
+              .where(F.col("value").isNotNull()))
         n = df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("_table_rows"))
         pairs = fv if pairs is None else pairs.unionByName(fv)
         counts = n if counts is None else counts.unionByName(n)
     if pairs is None:
         return literal_frame(_spark(catalog), [], COLUMN_STATS_SCHEMA)
-    per_value = pairs.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("_c"))
-    per_column = (per_value.groupBy("table_name", "column_name")
+    per_value = pairs.groupBy("_t", "_pos", "value").agg(F.count(F.lit(1)).alias("_c"))
+    per_column = (per_value.groupBy("_t", "_pos")
                   .agg(F.sum("_c").alias("n_with_data"), F.count(F.lit(1)).alias("n_distinct")))
+    tables = literal_frame(_spark(catalog), names, "_t int, table_name string")
     cols = catalog_columns({n: d for n, d in catalog.items() if keep is None or any(map(keep, d.columns))},
                            keep)
-    joined = (cols.join(per_column, ["table_name", "column_name"], "left")
+    joined = (cols.join(tables, "table_name")
+              .join(per_column.withColumnRenamed("_pos", "ordinal_position"),
+                    ["_t", "ordinal_position"], "left")
               .join(counts, "table_name", "left"))
     n_with = F.coalesce(F.col("n_with_data"), F.lit(0)).cast("long")
     return joined.select(
