@@ -8,7 +8,7 @@ quartiles, and outliers counted outside the whiskers.
 No step sorts or gathers a whole group in one task:
 
 * values are first counted per (group, distinct value), with map-side
-  combining, so duplicates cost nothing;
+  combining, so duplicates cost nothing, and the counts are checkpointed once;
 * a group with fewer than ``large_group_rows`` values reads its order
   statistics from a running count over its distinct values (at most that many
   rows in one window partition);
@@ -31,6 +31,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
+
 QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
 # Bracket half-width in sketch errors: the bracket holds the exact rank with margin.
 _MARGIN_ERRORS = 10.0
@@ -134,6 +136,11 @@ def box_stats(df: DataFrame, group_cols: Sequence[str], value_col: str,
     values = (df.where(F.col(value_col).isNotNull())
               .select(*groups, F.col(value_col).cast("double").alias("_v")))
     counted = values.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_cnt"))
+    # Every later step reads the per-value counts; storing them once in the
+    # shared folder keeps the source from being scanned and aggregated again
+    # for each of them, and cuts the lineage.
+    shared_dir(df.sparkSession)
+    counted = counted.checkpoint(eager=True)
     sizes = counted.groupBy(*groups).agg(F.sum("_cnt").alias("_n"))
     small = sizes.where(F.col("_n") < large_group_rows)
     large = sizes.where(F.col("_n") >= large_group_rows)
