@@ -68,3 +68,21 @@ def test_docket_trace_renders_values(spark, sf001):
     for r in rows:
         if r.field.endswith("_date") and r.value is not None and r.field != "sentence_date":
             assert len(r.value) == 10
+
+
+def test_column_stats_keep_filter_keeps_full_table_positions(spark):
+    full = spark.createDataFrame(
+        [(1, "D1", "x", None), (1, "D1", "y", None), (2, None, "x", None), (None, "D2", None, None)],
+        "a int, docket_number string, b string, nothing string")
+    empty = spark.createDataFrame([], "docket_number string, c int")
+    no_kept = spark.createDataFrame([(1,)], "a int")
+    catalog = {"full": full, "empty": empty, "no_kept": no_kept}
+    got = {(r.table_name, r.column_name): (r.column_order, r.n_with_data, r.n_distinct, r.pct_with_data)
+           for r in pr.column_stats(catalog, keep=lambda name: name != "a").collect()}
+    assert got == {
+        ("full", "docket_number"): (2, 3, 2, 0.75),
+        ("full", "b"): (3, 3, 2, 0.75),
+        ("full", "nothing"): (4, 0, 0, 0.0),
+        ("empty", "docket_number"): (1, 0, 0, None),
+        ("empty", "c"): (2, 0, 0, None),
+    }
