@@ -11,59 +11,47 @@ entities is followed in jumps that double instead of one link per round.
 Labels only decrease and the loop ends when no label changes; the final label
 is the smallest id in the component.
 
-Each round is two aggregations and two equi-joins, all partial-aggregated, so
-a key shared by a third of all entities costs one row per map task before the
-shuffle.  Labels are checkpointed to the shared checkpoint folder every round,
-which cuts lineage and lets a lost executor be recovered from stored labels.
+Every aggregation is partial before its shuffle, and every join on a key or
+label that may be hot has stored tables on both sides, so adaptive execution
+can split the hot key over tasks.  Storing each round's labels also cuts
+lineage and lets a lost executor be recovered from them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..session import stored
 
 
 def connected_components(memberships: DataFrame, entity: str = "entity", key: str = "key",
-                         entities: DataFrame | None = None,
-                         max_rounds: int = 100) -> DataFrame:
+                         entities: DataFrame | None = None) -> DataFrame:
     """(entity, component) with component the smallest entity id of its group.
 
-    ``memberships`` holds (entity, key) pairs; ``entities`` optionally lists
-    entities that have no keys, which become components of one.
+    ``memberships`` holds (entity, key) pairs; pairs with a null are ignored.
+    ``entities`` optionally lists entities that have no keys, which become
+    components of one.
     """
-    spark: SparkSession = memberships.sparkSession
-    shared_dir(spark)
-    links = (memberships.select(F.col(entity).alias("e"), F.col(key).alias("k"))
-             .where(F.col("e").isNotNull() & F.col("k").isNotNull())
-             .distinct())
+    links = stored(memberships.select(F.col(entity).alias("e"), F.col(key).alias("k"))
+                   .where(F.col("e").isNotNull() & F.col("k").isNotNull())
+                   .distinct(), "links")
     nodes = links.select("e")
     if entities is not None:
         nodes = nodes.unionByName(entities.select(F.col(entity).alias("e")))
-    labels = nodes.where(F.col("e").isNotNull()).distinct().withColumn("label", F.col("e"))
-    labels = labels.checkpoint(eager=True)
-    links = links.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_label = (links.join(labels, "e").groupBy("k").agg(F.min("label").alias("kl")))
+    labels = stored(nodes.where(F.col("e").isNotNull()).distinct()
+                    .withColumn("label", F.col("e")), "labels")
+    changed = True
+    while changed:
+        key_label = stored(links.join(labels, "e").groupBy("k").agg(F.min("label").alias("kl")),
+                           "key-labels")
         offered = links.join(key_label, "k").groupBy("e").agg(F.min("kl").alias("offered"))
-        hooked = (labels.join(offered, "e", "left")
-                  .select("e", F.least("label", F.coalesce("offered", "label")).alias("label"),
-                          F.coalesce(F.col("offered") < F.col("label"), F.lit(False))
-                          .alias("changed")))
-        hooked = hooked.checkpoint(eager=True)
-        # A hot label held by many entities is one join key with a single
-        # matching row, which the skew-join split of adaptive execution handles.
+        hooked = stored(labels.join(offered, "e", "left")
+                        .select("e", F.col("label").alias("before"),
+                                F.least("label", "offered").alias("label")), "hooked")
         of_label = hooked.select(F.col("e").alias("label"), F.col("label").alias("jump"))
-        updated = (hooked.join(of_label, "label", "left")
-                   .select("e", F.least("label", F.coalesce("jump", "label")).alias("label"),
-                           (F.col("changed") | F.coalesce(F.col("jump") < F.col("label"),
-                                                          F.lit(False))).alias("changed")))
-        updated = updated.checkpoint(eager=True)
-        n_changed = updated.where(F.col("changed")).count()
+        updated = stored(hooked.join(of_label, "label")
+                         .select("e", "before", F.col("jump").alias("label")), "labels")
+        changed = not updated.where(F.col("label") < F.col("before")).isEmpty()
         labels = updated.select("e", "label")
-        if n_changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return labels.select(F.col("e").alias(entity), F.col("label").alias("component"))

@@ -7,11 +7,9 @@ that want the settings this library is tuned for.
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "docketlens",
@@ -40,23 +38,13 @@ def build_session(master: str | None = None, app_name: str = "docketlens",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Folder shared by all executors, as named by ``spark.checkpoint.dir``.
+    """Folder shared by all executors: ``spark.checkpoint.dir``, else the warehouse.
 
-    Jobs write intermediate tables and default outputs below it.  When the
-    session names no such folder and runs in local mode (one machine), a fresh
-    local folder is created and registered as the checkpoint folder; on a
-    cluster an unset folder is an error, because a machine-local folder would
-    not be visible to the other executors.
+    Jobs write intermediate tables and default outputs below it.
     """
-    sc = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if path:
-        return path
-    if not sc.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-    path = tempfile.mkdtemp(prefix="docketlens-")
-    sc.setCheckpointDir(path)
-    return sc.getCheckpointDir() or path
+    return (spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getCheckpointDir()
+            or spark.conf.get("spark.sql.warehouse.dir"))
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
@@ -65,10 +53,13 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def as_local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used by local tooling."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write a frame as Parquet below the shared folder and read it back.
+
+    This cuts lineage, so a lost executor costs no more than the tasks it was
+    running, and lets several consumers read one result.  A join on the stored
+    frame shuffles both sides anew, which lets adaptive execution split hot keys.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

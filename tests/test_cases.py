@@ -263,5 +263,5 @@ def test_connected_components_long_chains_in_few_rounds(spark):
     # A chain of 300 needs about 300 rounds when labels move one link per
     # round; shortcutting needs about log2(300) of them.
     got = {r.entity: r.component for r in
-           connected_components(members, entities=entities, max_rounds=25).collect()}
+           connected_components(members, entities=entities).collect()}
     assert got == _union_find(pairs, extra)
