@@ -9,13 +9,16 @@ per shingle yields all coordinates.
 
 Texts with the same set form one class.  Classes that agree on any of 25 bands
 of 5 coordinates share a bucket; at a similarity of 0.85 a pair misses every
-bucket with a chance of 4e-7.  Links are then confirmed on whole sets in two
+bucket with a chance of 4e-7.  Links are then confirmed on whole sets in three
 steps that avoid forming all pairs of a bucket:
 
-1. every member is compared with the smallest member of its bucket, which
-   joins most of a large group into one component;
-2. members outside the largest component of their bucket are compared with
-   the members of other components there.
+1. every member is compared with the member of the smallest id in its bucket,
+   which joins most of a large group into one component;
+2. in buckets that still span components, members are compared with the hub:
+   the member with the smallest share of shingles that nobody else there has;
+3. members outside the largest component of their bucket are compared with
+   members of other components, except where the shingles that either side
+   shares with anyone are too few for the similarity.
 
 A pair inside one component can't change the result, so it is never formed;
 no bucket is capped and no candidate across components is left out.
@@ -71,7 +74,7 @@ def set_digest(shingles: np.ndarray) -> bytes:
 
 
 def _sign_texts(shingle_words: int):
-    schema = pa.schema([("id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.binary()),
+    schema = pa.schema([("id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()),
                         ("bands", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +93,7 @@ def _sign_texts(shingle_words: int):
 
 
 def _sets_of(shingle_words: int):
-    schema = pa.schema([("node", pa.binary()), ("shingles", pa.binary())])
+    schema = pa.schema([("digest", pa.binary()), ("shingles", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,7 +106,7 @@ def _sets_of(shingle_words: int):
 
 
 def _confirm(percent: int):
-    schema = pa.schema([("node", pa.binary()), ("key", pa.binary())])
+    schema = pa.schema([("node", pa.int64()), ("key", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,9 +123,18 @@ def _confirm(percent: int):
     return run
 
 
-def _close_sizes(a: str, b: str, percent: int) -> Column:
-    """Whether two set sizes allow the similarity at all."""
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+def _spread_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(node, shingle) rows of shingle sets, one set at a time."""
+    for batch in batches:
+        for node, shingles in zip(batch.column(0).to_pylist(), batch.column(1)):
+            values = np.frombuffer(shingles.as_buffer(), np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(values), node)), pa.array(values)], names=["node", "shingle"])
+
+
+def _possible(common: Column, left: str, right: str, percent: int) -> Column:
+    """Whether two sets of these sizes can be similar with so many shingles in common."""
+    return common * 100 >= (F.col(left) + F.col(right) - common) * percent
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -139,44 +151,57 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                        docs[text_column].cast("string").alias("text"))
     signed = stored(rows.mapInArrow(
         _sign_texts(shingle_words),
-        "id long, n_shingles long, node binary, bands array<long>"), "signatures")
-    classes = stored(signed.where("node is not null").groupBy("node").agg(
-        F.min("id").alias("first_id"), F.first("n_shingles").alias("n"),
-        F.first("bands").alias("bands")), "shingle-classes")
-    members = classes.select("node", "n", F.posexplode("bands").alias("band", "bucket"))
-    pivots = stored(members.groupBy("bucket").agg(
-        F.min(F.struct("node", "n")).alias("pivot"), F.count("*").alias("size"))
-        .where("size > 1").select("bucket", F.col("pivot.node").alias("key"),
-                                  F.col("pivot.n").alias("key_n")), "buckets")
-    members = stored(members.join(pivots, "bucket"), "bucket-members")
-
-    texts = _texts_of(rows, classes.join(members.select("node").distinct(), "node", "left_semi"))
-    sets = stored(texts.mapInArrow(_sets_of(shingle_words), "node binary, shingles binary")
-                  .dropDuplicates(["node"]), "shingle-sets")
+        "id long, n_shingles long, digest binary, bands array<long>"), "signatures")
+    classes = stored(signed.where("digest is not null").groupBy("digest").agg(
+        F.min("id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
+        .withColumn("node", F.monotonically_increasing_id()), "shingle-classes")
+    entries = classes.select("node", "first_id", "n", F.posexplode("bands").alias("band", "bucket"))
+    pivots = stored(entries.groupBy("bucket").agg(
+        F.min(F.struct("first_id", "node", "n")).alias("pivot"), F.count("*").alias("size"))
+        .where("size > 1").select("bucket", F.col("pivot.node").alias("pivot"),
+                                  F.col("pivot.n").alias("pivot_n")), "buckets")
+    members = stored(entries.drop("first_id").join(pivots, "bucket"), "bucket-members")
+    sets = _shingle_sets(rows, classes, members, shingle_words)
 
     def confirmed(pairs: DataFrame, label: str) -> DataFrame:
         left = sets.select("node", F.col("shingles").alias("a"))
         right = sets.select(F.col("node").alias("key"), F.col("shingles").alias("b"))
-        both = stored(pairs, f"{label}-pairs").join(left, "node").join(right, "key")
+        both = stored(pairs.distinct(), f"{label}-pairs").join(left, "node").join(right, "key")
         return stored(both.select("node", "key", "a", "b").mapInArrow(
-            _confirm(percent), "node binary, key binary"), label)
+            _confirm(percent), "node long, key long"), label)
+
+    links = confirmed(members.where((F.col("node") != F.col("pivot")) & _possible(
+        F.least("n", "pivot_n"), "n", "pivot_n", percent)).select("node", F.col("pivot").alias("key")),
+        "links-to-pivots")
+    members = _with_shared_counts(_open_buckets(members, _components(links)), sets)
+    hubs = members.groupBy("bucket").agg(F.min(F.struct(
+        (1 - F.col("shared") / F.col("n")).alias("own"), "node", "n", "shared", "component")).alias("hub"))
+    members = stored(members.join(stored(hubs, "hubs"), "bucket"), "members-with-hubs")
+    links = links.unionByName(confirmed(members.where(
+        (F.col("component") != F.col("hub.component"))
+        & _possible(F.least("shared", "hub.shared"), "n", "hub.n", percent))
+        .select("node", F.col("hub.node").alias("key")), "links-to-hubs"))
+    members = _open_buckets(members.drop("component"), _components(links))
+    links = links.unionByName(confirmed(_across(members, classes, percent), "links-across"))
 
-    stars = confirmed(members.where((F.col("node") != F.col("key")) & _close_sizes("n", "key_n", percent))
-                      .select("node", "key").distinct(), "links-to-pivots")
-    joined = _components(stars)
-    links = stars.unionByName(confirmed(_across(members, classes, joined, percent), "links-across"))
     labels = _components(links).join(classes.select("node", "first_id"), "node")
     first = labels.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    component = stored(labels.join(first, "component").select("node", "component_id"), "components")
-    return _label_rows(signed, classes, component).withColumnRenamed("id", id_column)
+    found = labels.join(first, "component").select("node", "component_id")
+    return _label_rows(signed, classes, found).withColumnRenamed("id", id_column)
 
 
-def _texts_of(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    """Texts of the first row of each class; ids that repeat may add others."""
-    wanted = classes.select(F.col("first_id").alias("wanted"))
+def _shingle_sets(rows: DataFrame, classes: DataFrame, members: DataFrame,
+                  shingle_words: int) -> DataFrame:
+    """(node, shingles) of classes that share a bucket, from the text of their first row."""
+    wanted = stored(classes.join(members.select("node").distinct(), "node", "left_semi")
+                    .select("digest", "node", F.col("first_id").alias("wanted")), "wanted-texts")
     near = flag_possible(rows, rows["id"], key_filter(F.col("wanted"), wanted), "maybe")
-    return near.where("maybe").join(
-        wanted.distinct(), F.col("id").eqNullSafe(F.col("wanted")), "left_semi").select("text")
+    texts = near.where("maybe").join(wanted.select("wanted").distinct(),
+                                     F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
+    # An id that repeats may bring other texts along; the digest tells them apart.
+    hashed = texts.select("text").mapInArrow(_sets_of(shingle_words), "digest binary, shingles binary")
+    return stored(hashed.join(wanted, "digest").select("node", "shingles")
+                  .dropDuplicates(["node"]), "shingle-sets")
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -185,40 +210,55 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(pairs, "node", "key")
 
 
-def _across(members: DataFrame, classes: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
+def _open_buckets(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """Members, with component, of buckets that span components, and the largest one there."""
+    labelled = stored(members.join(joined, "node", "left").withColumn(
+        "component", F.coalesce("component", "node")), "labelled-members")
+    counts = labelled.groupBy("bucket", "component").count()
+    spans = stored(counts.groupBy("bucket").agg(
+        F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("components"))
+        .where("components > 1").select("bucket", F.col("top.component").alias("main")), "open-buckets")
+    return labelled.drop("main").join(spans, "bucket")
+
+
+def _with_shared_counts(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add how many shingles of each member some other member has too."""
+    members = stored(members, "open-members")
+    nodes = members.select("node").distinct()
+    own = (sets.join(nodes, "node", "left_semi").select("node", "shingles")
+           .mapInArrow(_spread_shingles, "node long, shingle long")
+           .groupBy("shingle").agg(F.first("node").alias("node"), F.count("*").alias("holders"))
+           .where("holders = 1").groupBy("node").agg(F.count("*").alias("own")))
+    return stored(members.join(stored(own, "own-shingles"), "node", "left").withColumn(
+        "shared", F.col("n") - F.coalesce("own", F.lit(0))).drop("own"), "shared-shingles")
+
+
+def _across(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Unconfirmed pairs that share a bucket but not yet a component.
 
     A pair is formed in the first bucket that it shares, and only if one side
     lies outside the bucket's largest component.
     """
-    rest = members.where(F.col("node") != F.col("key"))
-    labelled = stored(rest.join(joined, "node", "left")
-                      .select("bucket", "band", "node", "n",
-                              F.coalesce("component", "node").alias("component")), "labelled-members")
-    counts = labelled.groupBy("bucket", "component").count()
-    largest = stored(counts.groupBy("bucket").agg(
-        F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("components"))
-        .where("components > 1").select("bucket", F.col("top.component").alias("main")), "open-buckets")
-    open_members = stored(labelled.join(largest, "bucket").join(classes.select("node", "bands"), "node"),
-                          "open-members")
-    outside = open_members.where(F.col("component") != F.col("main")).alias("o")
-    other = open_members.alias("x")
-    shared = F.array_position(F.zip_with("o.bands", "x.bands", lambda a, b: a == b), F.lit(True))
+    members = stored(members.where("node != pivot and node != hub.node")
+                     .join(classes.select("node", "bands"), "node"), "members-across")
+    outside = members.where("component != main").alias("o")
+    other = members.alias("x")
+    shared_bands = F.zip_with("o.bands", "x.bands", lambda a, b: a == b)
     return outside.join(
         other, (F.col("o.bucket") == F.col("x.bucket"))
         & (F.col("o.component") != F.col("x.component"))
         & ((F.col("x.component") == F.col("x.main")) | (F.col("o.node") < F.col("x.node")))
-        & _close_sizes("o.n", "x.n", percent)
-        & (shared == F.col("o.band") + 1)
-    ).select(F.col("o.node").alias("node"), F.col("x.node").alias("key")).distinct()
+        & _possible(F.least("o.shared", "x.shared"), "o.n", "x.n", percent)
+        & (F.array_position(shared_bands, F.lit(True)) == F.col("o.band") + 1)
+    ).select(F.col("o.node").alias("node"), F.col("x.node").alias("key"))
 
 
 def _label_rows(signed: DataFrame, classes: DataFrame, component: DataFrame) -> DataFrame:
     by_class = stored(classes.join(component, "node", "left").select(
-        "node", F.coalesce("component_id", "first_id").alias("component_id")), "class-components")
-    found = signed.where("node is not null").join(by_class, "node").select(
+        "digest", F.coalesce("component_id", "first_id").alias("component_id")), "class-components")
+    found = signed.where("digest is not null").join(by_class, "digest").select(
         "id", "n_shingles", "component_id")
-    blank = signed.where("node is null").select("id", "n_shingles", F.col("id").alias("component_id"))
+    blank = signed.where("digest is null").select("id", "n_shingles", F.col("id").alias("component_id"))
     return found.unionByName(blank).withColumn(
         "kept", F.col("id").eqNullSafe(F.col("component_id")))
 

@@ -72,7 +72,8 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def _hash_block(data: np.ndarray, offsets: np.ndarray, drop: bytes) -> tuple[np.ndarray, np.ndarray]:
+def _hash_block(data: np.ndarray, offsets: np.ndarray, drop: bytes,
+                longest: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """(word hashes, words per text) of one block of texts."""
     tables = _TABLES.setdefault(drop, _Tables(drop))
     if drop:
@@ -89,6 +90,8 @@ def _hash_block(data: np.ndarray, offsets: np.ndarray, drop: bytes) -> tuple[np.
     first[offsets] = True
     starts = np.flatnonzero(first[:-1] & ~space)
     stops = np.flatnonzero((first[1:] | np.append(space[1:], True)) & ~space) + 1
+    if longest:
+        stops = np.minimum(stops, starts + longest)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(tables.values[data] * tables.powers[:n], out=sums[1:])
     hashes = (sums[stops] - sums[starts]) * tables.inverse[starts]
@@ -96,18 +99,19 @@ def _hash_block(data: np.ndarray, offsets: np.ndarray, drop: bytes) -> tuple[np.
     return hashes, np.diff(np.searchsorted(starts, offsets))
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray,
-                drop: bytes = b"") -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, drop: bytes = b"",
+                longest: int | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first text, word hashes, words per text) for blocks of whole texts.
 
-    Bytes in ``drop`` are removed before words are formed.
+    Bytes in ``drop`` are removed before words are formed; with ``longest``, only
+    that many first bytes of each word count.
     """
     i, n = 0, len(offsets) - 1
     while i < n:
         j = int(np.searchsorted(offsets, offsets[i] + BLOCK_BYTES, "right")) - 1
         if j > i:
             j = min(j, n)
-            block = _hash_block(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], drop)
+            block = _hash_block(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], drop, longest)
             yield i, *block
             i = j
             continue
@@ -116,7 +120,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray,
             end = min(at + BLOCK_BYTES, stop)
             while end < stop and int(data[end]) not in b" \t\n\v\f\r":
                 end += 1
-            pieces.append(_hash_block(data[at:end], np.array([0, end - at]), drop)[0])
+            pieces.append(_hash_block(data[at:end], np.array([0, end - at]), drop, longest)[0])
             at = end
         words = np.concatenate(pieces)
         yield i, words, np.array([len(words)])
