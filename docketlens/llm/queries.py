@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .bpe import encode_texts
+from .credentials import STRONG, find_credentials
 from .decontaminate import benchmark_leaks
 from .exact_dedup import exact_duplicates
 from .language import fit_languages, identify_languages, inverse_frequencies
@@ -15,6 +16,7 @@ from .near_dedup import near_duplicates
 from .quality import fit_quality, score_quality
 from .token_lengths import length_histogram
 from .toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from .warc import archive_pages
 
 EXAMPLES_PER_GROUP = 2000
 LANGUAGE_EXAMPLES = 4000
@@ -96,3 +98,23 @@ def encoded_texts_at(spark: SparkSession, folder: str) -> DataFrame:
     encoded = encode_texts(read_table(spark, folder, "documents"), decode=True)
     return encoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
                           F.sha2("decoded_text", 256).alias("decoded_sha256"))
+
+
+def _span_list(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def credentials_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: counts per kind and all spans."""
+    found = find_credentials(read_table(spark, folder, "documents"))
+    kinds = F.transform("strong", lambda span: span["kind"])
+    counts = [F.size(F.array_remove(F.array_remove(kinds, first), second)).cast("long").alias(f"n_{kind}")
+              for kind in STRONG for first, second in [set(STRONG) - {kind}]]
+    return found.select("doc_id", *counts, F.sha2(_span_list(F.col("strong")), 256).alias("base_sha256"),
+                        _span_list(F.array_sort(F.concat("strong", "linked"))).alias("spans"))
+
+
+def archived_pages_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's record after a round trip through web archives."""
+    return archive_pages(read_table(spark, folder, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "target_uri")

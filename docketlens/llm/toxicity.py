@@ -1,7 +1,7 @@
 """Toxicity from confirmed examples and unlabelled text (non-negative PU learning).
 
 A linear classifier over the words that occur in a text, and over their first
-five bytes, is trained without negative examples.  Unlabelled text holds toxic
+four bytes, is trained without negative examples.  Unlabelled text holds toxic
 text too, in a share ``prior``; the risk on negatives is therefore the risk of
 calling unlabelled text toxic, less the part that toxic text contributes to it.
 That estimate can't truly be negative, so when it falls below zero the step
@@ -24,7 +24,7 @@ from .decontaminate import PUNCTUATION
 from .shingles import text_buffer, word_hashes
 
 SLOTS = 1 << 20
-STEM_BYTES = 5
+STEM_BYTES = 4
 
 
 @dataclass
@@ -59,7 +59,7 @@ def word_slots(column: pa.Array) -> Iterator[np.ndarray]:
 
 
 def fit_toxicity(examples: DataFrame, prior: float, text_column: str = "text",
-                 toxic_column: str = "toxic", features: int = 2048, steps: int = 200) -> ToxicityModel:
+                 toxic_column: str = "toxic", features: int = 128, steps: int = 400) -> ToxicityModel:
     """Train on a bounded sample of rows: toxic is true if confirmed, else the text is unlabelled.
 
     ``prior`` is the share of toxic text among unlabelled text.  Without toxic
@@ -96,7 +96,7 @@ def fit_toxicity(examples: DataFrame, prior: float, text_column: str = "text",
 
 
 def _descend(matrix: np.ndarray, toxic: np.ndarray, prior: float, steps: int,
-             rate: float = 0.05, decay: float = 1e-4) -> tuple[np.ndarray, float]:
+             rate: float = 0.1, decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """Minimise the non-negative PU risk of the sigmoid loss with Adam."""
     positive, unlabelled = matrix[toxic], matrix[~toxic]
     theta = np.zeros(matrix.shape[1] + 1, np.float32)
@@ -140,3 +140,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
 
     rows = docs.select(docs[id_column].alias("id"), docs[text_column].cast("string"))
     return rows.mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", id_column)
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, text_column: str = "text",
+               threshold: float = 0.5) -> DataFrame:
+    """The input rows whose text scores below the threshold, with all their columns."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text = batch.column(batch.schema.names.index(text_column)).cast(pa.string())
+            yield batch.filter(pa.array([model.score(present) < threshold for present in word_slots(text)],
+                                        pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
