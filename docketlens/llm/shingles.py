@@ -132,7 +132,7 @@ def shingle_hashes(words: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.nd
     ends = np.cumsum(counts)
     left = np.repeat(ends, counts) - np.arange(len(words))
     sums = np.zeros(len(words), np.uint64)
-    for j in range(k):
+    for j in range(min(k, len(words))):
         sums[:len(words) - j] += np.where(left[:len(words) - j] > j, words[j:] * _WORD_FACTORS[j], _U64(0))
     keep = (left >= k) | (left == np.repeat(counts, counts))
     return mix(sums + np.minimum(left, k).astype(np.uint64))[keep], np.where(

@@ -7,7 +7,7 @@ calling unlabelled text toxic, less the part that toxic text contributes to it.
 That estimate can't truly be negative, so when it falls below zero the step
 undoes the overfitting instead of following it.
 
-Only words whose use differs most between both samples get a weight.
+Only words that are at least twice as common in confirmed examples get a weight.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from .shingles import text_buffer, word_hashes
 
 SLOTS = 1 << 20
 STEM_BYTES = 4
+LEAST_LIFT = 2
 
 
 @dataclass
@@ -82,9 +83,9 @@ def fit_toxicity(examples: DataFrame, prior: float, text_column: str = "text",
     counts = [np.bincount(np.concatenate([t for t, y in zip(texts, toxic) if y == side]), minlength=SLOTS)
               for side in (True, False)]
     share, rest = ((c + 0.5) / (n + 1) for c, n in zip(counts, (toxic.sum(), (~toxic).sum())))
-    gain = np.where(counts[0] + counts[1] > 2, share * np.log(share / rest), 0)
-    gain = np.maximum(gain, np.where(counts[0] + counts[1] > 2, rest * np.log(rest / share), 0))
-    chosen = np.sort(np.argsort(-gain, kind="stable")[:features])
+    gain = np.where((counts[0] > 2) & (share > LEAST_LIFT * rest), share * np.log(share / rest), 0)
+    chosen = np.argsort(-gain, kind="stable")[:features]
+    chosen = np.sort(chosen[gain[chosen] > 0])
     at = np.full(SLOTS, -1)
     at[chosen] = np.arange(len(chosen))
     matrix = np.zeros((len(texts), len(chosen)), np.float32)
