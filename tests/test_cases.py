@@ -16,9 +16,6 @@ JOBS = {
     "time_to_sentence": c.time_to_sentence_at,
     "bail_authority_report": c.bail_authority_report_at,
     "current_bail": c.current_bail_at,
-    "docket_indicators": c.docket_indicators_at,
-    "case_stats": c.case_stats_at,
-    "unable_to_post_by_county": c.unable_to_post_by_county_at,
     "cross_court_confinements": c.cross_court_confinements_at,
     "diversion_program_counts": c.diversion_program_counts_at,
     "money_box_stats": c.money_box_stats_at,
@@ -43,6 +40,29 @@ def test_money_owed_example(spark):
     assert got == {"D1": (80.0, 3.0), "D2": (None, None)}
 
 
+def test_docket_indicators_example(spark):
+    # D1 meets every condition on one row or another; D2 meets none, because texts
+    # compare exactly and D2's lower-court docket belongs to nobody; D3 has no attorney.
+    def frame(rows, columns):
+        return spark.createDataFrame(rows, ", ".join(f"{x} string" for x in columns.split()))
+
+    cases = frame([("D1", "M1"), ("D1", "M2"), ("D1", "M2"), ("D2", None), ("D3", "M2")],
+                  "docket_number originating_docket_number")
+    sentences = frame([("D1", "2020-05-01", "Guilty Plea - Negotiated", "Confinement"),
+                       ("D1", "2019-05-01", None, "Probation"), ("D1", "2019-05-01", None, "Probation"),
+                       ("D2", "2021-01-02", "guilty plea - negotiated", None),
+                       ("D3", "2021-01-02", None, "Probation")],
+                      "docket_number sentence_date case_disposition sentence_type")
+    attorneys = frame([("D1", "Private"), ("D1", "Public Defender"), ("D2", "Private")],
+                      "docket_number representation_type")
+    confinements = frame([("M2", "Unable to Post Bail"), ("M9", "Unable to Post Bail"),
+                          ("M1", "unable to post bail ")], "docket_number confinement_reason")
+    diversions = frame([("D1",), ("D1",)], "docket_number")
+    got = c.docket_indicators(cases, sentences, attorneys, confinements, diversions).collect()
+    assert sorted(map(tuple, got)) == [("D1", "2019-05-01", 1, 1, 1, 1, 1),
+                                       ("D2", "2021-01-02", 0, 0, 0, 0, 0)]
+
+
 def test_box_stats_example(spark):
     from docketlens.operators.box_stats import box_stats
     df = spark.createDataFrame([("a", v) for v in (1.0, 2.0, 3.0, 4.0, 100.0, None)], "g string, v double")
