@@ -167,7 +167,7 @@ def _resolve_extract_batch(root: str) -> Callable[[DataFrame, int], None]:
             names += [n for n in r["header"] if n not in names]
         kept = [n for n in names if n not in ("DefendantName",)]
         cols = [F.col("row")[n].alias(n) if n != "DefendantDOB"
-                else F.trunc(F.to_date(F.col("row")[n], "yyyy-MM-dd"), "month").alias(n)
+                else F.trunc(F.try_to_date(F.col("row")[n], "yyyy-MM-dd"), "month").alias(n)
                 for n in kept]
         ident = defendant_id(F.col("row")["DefendantName"], F.col("row")["DefendantDOB"])
         good.select("file_name", "line_no", *cols, ident.alias("DefendantID")) \

@@ -169,3 +169,20 @@ def test_names_match_sql(spark, request, name, job, which):
 
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder), folder, query_sql(name))
+
+
+def test_conversion_follows_each_files_own_header(spark, scratch_dir):
+    # Names and dates here are made up; the second file orders its columns differently,
+    # lacks one, adds one, and holds a date that doesn't exist.
+    files = {"CPCMS_CaseData_000.txt": ["DocketNumber|County|DefendantName|DefendantDOB",
+                                        "D1|Erie|Roe, Ann|1980-02-03"],
+             "CPCMS_CaseData_001.txt": ["DefendantDOB|DefendantName|DocketNumber|Status",
+                                        "1980-13-45|Doe, Jo|D2|Open"]}
+    lines = spark.createDataFrame([(name, i + 1, line) for name, content in files.items()
+                                   for i, line in enumerate(content)], "file_name string, line_no long, line string")
+    summary = ig.convert_extracts(lines, scratch_dir).collect()
+    assert [(r.n_rows, r.n_rejected) for r in summary] == [(2, 0)]
+    rows = {r.DocketNumber: r for r in spark.read.parquet(f"{scratch_dir}/CPCMS_CaseData").collect()}
+    assert (rows["D1"].County, rows["D1"].Status) == ("Erie", None)
+    assert (rows["D2"].County, rows["D2"].Status, rows["D2"].DefendantDOB) == (None, "Open", None)
+    assert "Doe" not in str(rows["D2"]) and "DefendantName" not in rows["D2"].asDict()
