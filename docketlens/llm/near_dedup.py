@@ -9,16 +9,15 @@ per shingle yields all coordinates.
 
 Texts with the same set form one class.  Classes that agree on any of 25 bands
 of 5 coordinates share a bucket; at a similarity of 0.85 a pair misses every
-bucket with a chance of 4e-7.  Links are then confirmed on whole sets in three
+bucket with a chance of 4e-7.  Links are then confirmed on whole sets in two
 steps that avoid forming all pairs of a bucket:
 
 1. every member is compared with the member of the smallest id in its bucket,
    which joins most of a large group into one component;
-2. in buckets that still span components, members are compared with the hub:
-   the member with the smallest share of shingles that nobody else there has;
-3. members outside the largest component of their bucket are compared with
-   members of other components, except where the shingles that either side
-   shares with anyone are too few for the similarity.
+2. in buckets that still span components, members outside the largest one are
+   compared with members of other components that share a rare shingle with
+   them.  Similar sets always do, while texts that merely hold the same long
+   passage share only its common shingles.
 
 A pair inside one component can't change the result, so it is never formed;
 no bucket is capped and no candidate across components is left out.
@@ -30,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
@@ -155,7 +154,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     classes = stored(signed.where("digest is not null").groupBy("digest").agg(
         F.min("id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
         .withColumn("node", F.monotonically_increasing_id()), "shingle-classes")
-    entries = classes.select("node", "first_id", "n", F.posexplode("bands").alias("band", "bucket"))
+    entries = classes.select("node", "first_id", "n", F.explode("bands").alias("bucket"))
     pivots = stored(entries.groupBy("bucket").agg(
         F.min(F.struct("first_id", "node", "n")).alias("pivot"), F.count("*").alias("size"))
         .where("size > 1").select("bucket", F.col("pivot.node").alias("pivot"),
@@ -173,16 +172,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     links = confirmed(members.where((F.col("node") != F.col("pivot")) & _possible(
         F.least("n", "pivot_n"), "n", "pivot_n", percent)).select("node", F.col("pivot").alias("key")),
         "links-to-pivots")
-    members = _with_shared_counts(_open_buckets(members, _components(links)), sets)
-    hubs = members.groupBy("bucket").agg(F.min(F.struct(
-        (1 - F.col("shared") / F.col("n")).alias("own"), "node", "n", "shared", "component")).alias("hub"))
-    members = stored(members.join(stored(hubs, "hubs"), "bucket"), "members-with-hubs")
-    links = links.unionByName(confirmed(members.where(
-        (F.col("component") != F.col("hub.component"))
-        & _possible(F.least("shared", "hub.shared"), "n", "hub.n", percent))
-        .select("node", F.col("hub.node").alias("key")), "links-to-hubs"))
-    members = _open_buckets(members.drop("component"), _components(links))
-    links = links.unionByName(confirmed(_across(members, classes, percent), "links-across"))
+    members = _open_buckets(members, _components(links))
+    links = links.unionByName(confirmed(_across(members, sets, percent), "links-across"))
 
     labels = _components(links).join(classes.select("node", "first_id"), "node")
     first = labels.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -218,38 +209,55 @@ def _open_buckets(members: DataFrame, joined: DataFrame) -> DataFrame:
     spans = stored(counts.groupBy("bucket").agg(
         F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("components"))
         .where("components > 1").select("bucket", F.col("top.component").alias("main")), "open-buckets")
-    return labelled.drop("main").join(spans, "bucket")
+    return labelled.join(spans, "bucket")
 
 
-def _with_shared_counts(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add how many shingles of each member some other member has too."""
-    members = stored(members, "open-members")
-    nodes = members.select("node").distinct()
-    own = (sets.join(nodes, "node", "left_semi").select("node", "shingles")
-           .mapInArrow(_spread_shingles, "node long, shingle long")
-           .groupBy("shingle").agg(F.first("node").alias("node"), F.count("*").alias("holders"))
-           .where("holders = 1").groupBy("node").agg(F.count("*").alias("own")))
-    return stored(members.join(stored(own, "own-shingles"), "node", "left").withColumn(
-        "shared", F.col("n") - F.coalesce("own", F.lit(0))).drop("own"), "shared-shingles")
+def _rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(node, place, shingle): the rarest shingles of each member that others have too.
 
-
-def _across(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Unconfirmed pairs that share a bucket but not yet a component.
-
-    A pair is formed in the first bucket that it shares, and only if one side
-    lies outside the bucket's largest component.
+    With every set ordered from rare to common shingles, two similar sets share
+    a shingle among the first ``n - ceil(n * percent / 100) + 1`` of each.
+    ``place`` counts from 0 in that order; shingles of one member come first
+    there, but can't be shared and are left out.
+    """
+    sizes = members.select("node", "n").distinct()
+    spread = stored(sets.join(sizes, "node").select("node", "shingles")
+                    .mapInArrow(_spread_shingles, "node long, shingle long"), "spread-shingles")
+    holders = stored(spread.groupBy("shingle").agg(F.count("*").alias("holders"))
+                     .where("holders > 1"), "shingle-holders")
+    of_node = Window.partitionBy("node")
+    ordered = (spread.join(holders, "shingle").join(sizes, "node")
+               .withColumn("rank", F.row_number().over(of_node.orderBy("holders", "shingle")))
+               .withColumn("place", F.col("n") - F.count("*").over(of_node) + F.col("rank") - 1))
+    rare = stored(ordered.where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100))
+                  .select("node", "place", "holders", "shingle"), "rare-shingles")
+    # Of shingles that the same members hold, the first one finds the same pairs as all.
+    same = rare.groupBy("shingle", "holders").agg(
+        F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("who"),
+        F.bit_xor(F.xxhash64("node", F.lit(1))).alias("again")).where("members > 1")
+    first = same.groupBy("members", "who", "again").agg(
+        F.min(F.struct("holders", "shingle")).alias("first")).select("first.shingle")
+    return stored(rare.join(stored(first, "first-shingles"), "shingle")
+                  .select("node", "place", "shingle"), "telling-shingles")
+
+
+def _across(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Unconfirmed pairs that share a bucket and a rare shingle but not yet a component.
+
+    One side lies outside the bucket's largest component.  At the first shingle
+    that a pair shares, what follows in both sets bounds all that they share.
     """
-    members = stored(members.where("node != pivot and node != hub.node")
-                     .join(classes.select("node", "bands"), "node"), "members-across")
-    outside = members.where("component != main").alias("o")
-    other = members.alias("x")
-    shared_bands = F.zip_with("o.bands", "x.bands", lambda a, b: a == b)
+    members = stored(members.where("node != pivot")
+                     .select("bucket", "node", "n", "component", "main"), "members-across")
+    entries = stored(members.join(_rare_shingles(members, sets, percent), "node")
+                     .withColumn("rest", F.col("n") - F.col("place")), "entries-across")
+    outside = entries.where("component != main").alias("o")
     return outside.join(
-        other, (F.col("o.bucket") == F.col("x.bucket"))
+        entries.alias("x"), (F.col("o.bucket") == F.col("x.bucket"))
+        & (F.col("o.shingle") == F.col("x.shingle"))
         & (F.col("o.component") != F.col("x.component"))
         & ((F.col("x.component") == F.col("x.main")) | (F.col("o.node") < F.col("x.node")))
-        & _possible(F.least("o.shared", "x.shared"), "o.n", "x.n", percent)
-        & (F.array_position(shared_bands, F.lit(True)) == F.col("o.band") + 1)
+        & _possible(F.least("o.rest", "x.rest"), "o.n", "x.n", percent)
     ).select(F.col("o.node").alias("node"), F.col("x.node").alias("key"))
 
 

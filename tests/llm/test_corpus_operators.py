@@ -61,6 +61,10 @@ def test_near_duplicates_match_all_pairs(spark):
             for _ in range(copy):
                 changed[rng.randrange(len(words))] = rng.choice(WORDS)
             texts.append(" ".join(changed))
+    passage = prose(50, 100)  # shared by texts of which only pairs are similar
+    for pair in range(15):
+        tail = prose(60 + pair, 30)
+        texts += [f"{passage} {tail}", f"{passage} {tail} end"]
 
     def shingles(text):
         words = (text or "").encode().lower().split()
