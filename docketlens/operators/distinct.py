@@ -9,29 +9,15 @@ from pyspark.sql import functions as F
 
 
 def approx_distinct_counts(df: DataFrame, group_cols: Sequence[str], column: str,
-                           out_col: str, rows_col: str = "n", rsd: float = 0.01,
-                           exact_below: int = 1000) -> DataFrame:
+                           out_col: str, rows_col: str = "n", log_entries: int = 14) -> DataFrame:
     """Row count and estimated distinct non-null values per group.
 
-    Large groups are estimated with HyperLogLog++ (``approx_count_distinct``),
-    whose sketch has a fixed size and merges across partitions; with a 1%
-    relative standard deviation a 10% error is a ten-sigma event.  Groups
-    whose estimate is below ``exact_below`` are counted exactly instead: only
-    their (group, value) pairs are de-duplicated, which is at most
-    ``exact_below`` pairs per group, so small groups are always exact.  The
-    list of small groups has one row per group; adaptive execution broadcasts
-    it when its measured size is small.
+    One theta sketch per group keeps about ``2 ** log_entries`` hashes, merges
+    across partitions and is exact while a group has fewer distinct values than
+    that; beyond it the standard error is below 1%.
     """
-    groups = list(group_cols)
-    est = (df.groupBy(*groups)
-           .agg(F.count(F.lit(1)).alias(rows_col),
-                F.approx_count_distinct(column, rsd).alias("_est")))
-    small = est.where(F.col("_est") < exact_below).select(*groups)
-    exact = (df.where(F.col(column).isNotNull())
-             .join(small, [df[g].eqNullSafe(small[g]) for g in groups], "left_semi")
-             .select(*groups, column).distinct()
-             .groupBy(*groups).agg(F.count(F.lit(1)).alias("_exact")))
-    joined = est.join(exact, [est[g].eqNullSafe(exact[g]) for g in groups], "left")
-    return joined.select(*[est[g] for g in groups], est[rows_col],
-                         F.when(est["_est"] < exact_below, F.coalesce(exact["_exact"], F.lit(0)))
-                         .otherwise(est["_est"]).cast("long").alias(out_col))
+    # Values are hashed first because the sketch itself skips empty strings.
+    value = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    return df.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias(rows_col),
+        F.theta_sketch_estimate(F.theta_sketch_agg(value, log_entries)).cast("long").alias(out_col))

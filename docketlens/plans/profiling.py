@@ -210,7 +210,8 @@ def docket_trace(catalog: Catalog, docket: str = "CP-51-CR-0000000-2015",
                  table_pattern: str = ".*") -> DataFrame:
     """Every row of one docket in every matching table, as (table, field, value).
 
-    The docket filter is pushed into each table's scan.
+    The docket filter is pushed into each table's scan.  Without a matching
+    table the result is empty.
     """
     parts = []
     for name, df in catalog.items():
@@ -218,6 +219,9 @@ def docket_trace(catalog: Catalog, docket: str = "CP-51-CR-0000000-2015",
             continue
         rows = df.where(F.col("docket_number") == docket)
         parts.append(to_field_values(rows).select(F.lit(name).alias("table_name"), "field", "value"))
+    if not parts:
+        return next(iter(catalog.values())).select(
+            *(F.lit(None).cast("string").alias(c) for c in ("table_name", "field", "value"))).limit(0)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -11,6 +11,7 @@ from docketlens.functions.durations import duration_hours, duration_whole_months
 from docketlens.functions.identity import birth_month, defendant_id_from_date
 from docketlens.functions.render import double_text
 from docketlens.functions.text import blank_to_null, sentence_case, snake_case
+from docketlens.operators.distinct import approx_distinct_counts
 
 
 def test_double_text_shortest_without_exponent(spark):
@@ -58,3 +59,10 @@ def test_text_cleaning(spark):
     got = [tuple(r) for r in df.select(blank_to_null("t"), sentence_case("t")).collect()]
     assert [g[0] for g in got] == [None, "x y", None, "SOME RULES"]
     assert got[3][1] == "Some rules"
+
+
+def test_distinct_counts_of_small_groups_are_exact(spark):
+    rows = [("a", "x"), ("a", "x"), ("a", ""), ("a", None), (None, "y"), ("b", None)]
+    rows += [("c", str(i % 5000)) for i in range(10000)]
+    got = approx_distinct_counts(spark.createDataFrame(rows, "g string, v string"), ["g"], "v", "d").collect()
+    assert {tuple(r) for r in got} == {("a", 4, 2), (None, 1, 1), ("b", 1, 0), ("c", 10000, 5000)}

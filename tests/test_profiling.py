@@ -70,6 +70,12 @@ def test_docket_trace_renders_values(spark, sf001):
             assert len(r.value) == 10
 
 
+def test_docket_trace_without_a_matching_table_is_empty(spark):
+    got = pr.docket_trace({"cases": spark.createDataFrame([("D1",)], "docket_number string")}, "D1", "^none$")
+    assert got.columns == ["table_name", "field", "value"]
+    assert got.collect() == []
+
+
 def test_column_stats_keep_filter_keeps_full_table_positions(spark):
     full = spark.createDataFrame(
         [(1, "D1", "x", None), (1, "D1", "y", None), (2, None, "x", None), (None, "D2", None, None)],
