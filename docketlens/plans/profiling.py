@@ -107,7 +107,7 @@ def column_stats(catalog: Catalog, keep: Callable[[str], bool] | None = None) ->
     """Fill count, exact distinct count and fill rate of every column.
 
     Values are compared as their string cast, which keeps every distinct
-    value distinct.  A column with no values still appears, with
+    value distinct; 0.0 and -0.0 are one value.  A column with no values still appears, with
     zero counts, and an empty table has a null fill rate.  ``keep`` limits
     the work to the columns whose names it accepts; tables with none of them
     are left out.
@@ -122,7 +122,11 @@ def column_stats(catalog: Catalog, keep: Callable[[str], bool] | None = None) ->
             continue
         t = len(names)
         names.append((t, name))
-        items = ", ".join(f"{pos}, CAST({quote_name(col)} AS STRING)" for pos, col in kept)
+        # Adding zero turns -0.0 into 0.0.
+        zero = {"double": " + 0D", "float": " + 0F"}
+        types = dict(df.dtypes)
+        items = ", ".join(f"{pos}, CAST({quote_name(col)}{zero.get(types[col], '')} AS STRING)"
+                          for pos, col in kept)
         fv = (df.selectExpr(f"{t} AS _t", f"stack({len(kept)}, {items}) AS (_pos, value)")
               .where(F.col("value").isNotNull()))
         n = df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("_table_rows"))

@@ -18,7 +18,7 @@ WITH v AS (
   UNION ALL
   SELECT 'payment_plans' AS table_name, column_name, value FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM payment_plans) ON COLUMNS(*) INTO NAME column_name VALUE value)
 ),
-agg AS (SELECT table_name, column_name, count(*) AS n_with_data, count(DISTINCT value) AS n_distinct
+agg AS (SELECT table_name, column_name, count(*) AS n_with_data, count(DISTINCT CASE value WHEN '-0.0' THEN '0.0' ELSE value END) AS n_distinct
         FROM v WHERE value IS NOT NULL GROUP BY 1, 2),
 r AS (
   SELECT 'case_records' AS table_name, count(*) AS n FROM case_records

@@ -76,6 +76,12 @@ def test_docket_trace_without_a_matching_table_is_empty(spark):
     assert got.collect() == []
 
 
+def test_column_stats_count_both_zeros_as_one_value(spark):
+    rows = spark.createDataFrame([(0.0, 0.0), (-0.0, -0.0), (1.5, None)], "a double, b float")
+    got = {r.column_name: (r.n_with_data, r.n_distinct) for r in pr.column_stats({"t": rows}).collect()}
+    assert got == {"a": (3, 2), "b": (2, 1)}
+
+
 def test_column_stats_keep_filter_keeps_full_table_positions(spark):
     full = spark.createDataFrame(
         [(1, "D1", "x", None), (1, "D1", "y", None), (2, None, "x", None), (None, "D2", None, None)],
