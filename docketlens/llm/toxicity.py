@@ -7,7 +7,8 @@ calling unlabelled text toxic, less the part that toxic text contributes to it.
 That estimate can't truly be negative, so when it falls below zero the step
 undoes the overfitting instead of following it.
 
-Only words that are at least twice as common in confirmed examples get a weight.
+Every word that is at least twice as common in confirmed examples gets a weight,
+so texts that hold only rare toxic words are found as well.
 """
 
 from __future__ import annotations
@@ -60,7 +61,7 @@ def word_slots(column: pa.Array) -> Iterator[np.ndarray]:
 
 
 def fit_toxicity(examples: DataFrame, prior: float, text_column: str = "text",
-                 toxic_column: str = "toxic", features: int = 128, steps: int = 400) -> ToxicityModel:
+                 toxic_column: str = "toxic", steps: int = 400) -> ToxicityModel:
     """Train on a bounded sample of rows: toxic is true if confirmed, else the text is unlabelled.
 
     ``prior`` is the share of toxic text among unlabelled text.  Without toxic
@@ -83,32 +84,45 @@ def fit_toxicity(examples: DataFrame, prior: float, text_column: str = "text",
     counts = [np.bincount(np.concatenate([t for t, y in zip(texts, toxic) if y == side]), minlength=SLOTS)
               for side in (True, False)]
     share, rest = ((c + 0.5) / (n + 1) for c, n in zip(counts, (toxic.sum(), (~toxic).sum())))
-    gain = np.where((counts[0] > 2) & (share > LEAST_LIFT * rest), share * np.log(share / rest), 0)
-    chosen = np.argsort(-gain, kind="stable")[:features]
-    chosen = np.sort(chosen[gain[chosen] > 0])
+    chosen = np.flatnonzero((counts[0] > 2) & (share > LEAST_LIFT * rest))
     at = np.full(SLOTS, -1)
     at[chosen] = np.arange(len(chosen))
-    matrix = np.zeros((len(texts), len(chosen)), np.float32)
-    for row, text in zip(matrix, texts):
-        known = at[text]
-        row[known[known >= 0]] = 1
-    weights, bias = _descend(matrix, toxic, prior, steps)
+    known = [columns[columns >= 0] for columns in (at[text] for text in texts)]
+    positive, unlabelled = (_SparseRows([row for row, y in zip(known, toxic) if y == side], len(chosen))
+                            for side in (True, False))
+    weights, bias = _descend(positive, unlabelled, prior, steps)
     return ToxicityModel(chosen.astype(np.uint64), weights, bias)
 
 
-def _descend(matrix: np.ndarray, toxic: np.ndarray, prior: float, steps: int,
+class _SparseRows:
+    """A matrix of zeros and ones, given by the columns of the ones in each row."""
+
+    def __init__(self, rows: list[np.ndarray], width: int):
+        self.height, self.width = len(rows), width
+        self.row = np.repeat(np.arange(len(rows)), [len(columns) for columns in rows])
+        self.column = np.concatenate(rows)
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """Per row, the sum of its columns' weights."""
+        return np.bincount(self.row, weights[self.column], self.height)
+
+    def summed(self, values: np.ndarray) -> np.ndarray:
+        """Per column, the sum of its rows' values."""
+        return np.bincount(self.column, values[self.row], self.width)
+
+
+def _descend(positive: _SparseRows, unlabelled: _SparseRows, prior: float, steps: int,
              rate: float = 0.1, decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """Minimise the non-negative PU risk of the sigmoid loss with Adam."""
-    positive, unlabelled = matrix[toxic], matrix[~toxic]
-    theta = np.zeros(matrix.shape[1] + 1, np.float32)
+    theta = np.zeros(positive.width + 1)
     theta[-1] = np.log(prior / (1 - prior))
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
 
-    def slope(rows: np.ndarray) -> tuple[np.ndarray, float]:
+    def slope(rows: _SparseRows) -> tuple[np.ndarray, float]:
         """Gradient and value of the mean score, the loss of calling rows negative."""
-        score = 1 / (1 + np.exp(-np.clip(rows @ theta[:-1] + theta[-1], -30, 30)))
-        pull = score * (1 - score) / len(rows)
-        return np.append(pull @ rows, pull.sum()), float(score.mean())
+        score = 1 / (1 + np.exp(-np.clip(rows.times(theta[:-1]) + theta[-1], -30, 30)))
+        pull = score * (1 - score) / rows.height
+        return np.append(rows.summed(pull), pull.sum()), float(score.mean())
 
     for step in range(1, steps + 1):
         toxic_slope, toxic_score = slope(positive)

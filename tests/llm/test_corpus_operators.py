@@ -169,6 +169,19 @@ def test_classifiers_on_unseen_texts(spark):
     assert sorted(r.doc_id for r in drop_toxic(docs, toxic).collect()) == [*range(40), 80]
 
 
+def test_toxicity_by_rare_words(spark):
+    # The rude words are made up; each is in few texts, but there are many of them.
+    rude = [first + word for first in "xq" for word in WORDS]
+    toxic = [f"{prose(2000 + i, 20)} {rude[i % len(rude)]}" for i in range(4 * len(rude))]
+    unlabelled = [prose(3000 + i, 20) for i in range(9 * len(rude))] + toxic[:len(rude)]
+    examples = spark.createDataFrame([(t, True) for t in toxic] + [(t, False) for t in unlabelled],
+                                     "text string, toxic boolean")
+    docs = table(spark, [f"{prose(5000 + i, 20)} {word}" for i, word in enumerate(rude)]
+                 + [prose(6000 + i, 20) for i in range(100)])
+    kept = drop_toxic(docs, fit_toxicity(examples, prior=0.1))
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(len(rude), len(rude) + 100))
+
+
 def test_languages(spark):
     letters = {"aa": "abcde", "bb": "fghij", "cc": "klmno"}
     rng = random.Random(3)
