@@ -5,7 +5,7 @@ access identifier and a long hexadecimal run.  Two more parts are weak by
 themselves: a 40-character key and a service address.  They are reported only
 where a complementary part lies in the same scope, that is, starts within 200
 characters: a key needs an access identifier or an address, an address needs a
-key or an access identifier.
+key, an access identifier or an assigned secret.
 
 The parts of all texts are joined on overlapping intervals: positions are cut
 into intervals as long as a scope, and a part is compared with those in its own
@@ -33,7 +33,7 @@ WEAK = {
     "address": (r"https?://[A-Za-z0-9.-]+(?::[0-9]+)?", 10, 0),
 }
 # The parts that confirm a weak one.
-COMPLEMENTS = {"key": ("access", "address"), "address": ("access", "key")}
+COMPLEMENTS = {"key": ("access", "address"), "address": ("access", "key", "assign")}
 KINDS = [*STRONG, *WEAK]
 
 

@@ -96,12 +96,14 @@ def test_credentials(spark):
     # All credentials here are made up.
     access, key = "AKIA" + "Q7" * 8, "aB3/" * 10
     texts = [f"é password = 'hunter22' {access} {'0a' * 12}", f"{key} alone", f"{access} then {key}",
-             f"{access} {'x ' * 300}{key}", None, "token=abc", "https://a.example alone"]
+             f"{access} {'x ' * 300}{key}", None, "token=abc", "https://a.example alone",
+             "https://db.example.com password=hunter22", f"https://db.example.com {'x ' * 300}password=hunter22"]
     got = {r.doc_id: r for r in find_credentials(table(spark, texts)).collect()}
     strong = {i: [(s.kind, texts[i][s.start:s.end]) for s in got[i].strong] for i in got}
     assert strong[0] == [("assign", "password = 'hunter22"), ("access", access), ("hex", "0a" * 12)]
-    assert [len(strong[i]) for i in range(1, 7)] == [0, 1, 1, 0, 0, 0]
-    assert [[s.kind for s in got[i].linked] for i in range(7)] == [[], [], ["key"], [], [], [], []]
+    assert [len(strong[i]) for i in range(1, 9)] == [0, 1, 1, 0, 0, 0, 1, 1]
+    assert [[s.kind for s in got[i].linked] for i in range(9)] == [
+        [], [], ["key"], [], [], [], [], ["address"], []]
 
 
 def test_encoding_matches_the_tokenizers_library(spark):
