@@ -5,10 +5,9 @@ shingles, at every position of every document:
 
 1. Only windows in which enough shingles belong to some item of that size are
    fingerprinted; fewer could not reach the similarity.
-2. A window's fingerprint is a 128-bit SimHash.  Fingerprints are indexed in 16
-   blocks of 8 bits: two that differ in at most 31 bits agree up to one bit in
-   at least one block, so looking up each block and its eight neighbours finds
-   all items within that radius.
+2. A window's fingerprint is a 128-bit SimHash.  It is compared with those of all
+   items of that size.  At 80 % similarity about 19 bits differ, and unrelated
+   texts differ in about 64; items within 47 bits are candidates.
 3. Candidates are confirmed by weighted Jaccard similarity: shared shingle
    occurrences over all shingle occurrences of window and item.
 
@@ -29,8 +28,7 @@ from .filters import without_ids
 from .shingles import mix, shingle_hashes, text_buffer, word_hashes
 
 PUNCTUATION = string.punctuation.encode()
-BLOCKS = 16
-RADIUS = 2 * BLOCKS - 1
+RADIUS = 47
 GATE_BITS = 1 << 22
 ITEMS_PER_PASS = 20_000
 CHARS_PER_PASS = 32_000_000
@@ -44,7 +42,7 @@ def simhash(shingles: np.ndarray) -> np.ndarray:
 
 
 class BenchmarkIndex:
-    """Items by window size, with their fingerprints indexed by blocks."""
+    """Items by window size, with their fingerprints."""
 
     def __init__(self, items: list[tuple[int, str]], shingle_words: int, percent: int):
         self.k, self.percent = shingle_words, percent
@@ -95,21 +93,12 @@ class _Window:
         self.ids = [item for item, _ in group]
         self.counts = [Counter(shingles.tolist()) for _, shingles in group]
         self.vocabulary = np.unique(np.concatenate([shingles for _, shingles in group]))
-        self.prints = np.stack([simhash(shingles) for _, shingles in group])
-        near = np.array([0, *(1 << bit for bit in range(8))], np.uint8)
-        self.blocks: dict[tuple[int, int], list[int]] = {}
-        for item, value in enumerate(self.prints):
-            for block in range(BLOCKS):
-                for key in (value[block] ^ near).tolist():
-                    self.blocks.setdefault((block, key), []).append(item)
+        self.prints = np.stack([simhash(shingles) for _, shingles in group]).view(np.uint64)
 
     def near(self, fingerprint: np.ndarray) -> list[int]:
         """All items whose fingerprint lies within the radius."""
-        found = {item for block, key in enumerate(fingerprint.tolist())
-                 for item in self.blocks.get((block, key), ())}
-        items = np.array(sorted(found), np.int64)
-        distance = np.bitwise_count(self.prints[items] ^ fingerprint).sum(axis=1)
-        return items[distance <= RADIUS].tolist()
+        distance = np.bitwise_count(self.prints ^ fingerprint.view(np.uint64)).sum(axis=1)
+        return np.flatnonzero(distance <= RADIUS).tolist()
 
     def similarity(self, part: np.ndarray, item: int) -> float:
         """Weighted Jaccard similarity, each shingle weighing its number of occurrences."""

@@ -92,6 +92,16 @@ def test_benchmark_leaks(spark):
     assert sorted(r.doc_id for r in drop_contaminated(docs, benchmark).collect()) == [0, 1, 2, 5, 6]
 
 
+def test_benchmark_leaks_at_the_similarity_limit(spark):
+    # 89 of 100 shingles are shared, but the fingerprints happen to lie far apart.
+    seeds = [4951, 6460, 6602]
+    items = [prose(seed, 104) for seed in seeds]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [" ".join([prose(10**6 + seed, 11), *item.split()[11:]]) for seed, item in zip(seeds, items)]
+    got = {(r.doc_id, r.item_id): r.similarity for r in benchmark_leaks(table(spark, texts), benchmark).collect()}
+    assert got == {(i, i): 89 / 111 for i in range(3)}
+
+
 def test_credentials(spark):
     # All credentials here are made up.
     access, key = "AKIA" + "Q7" * 8, "aB3/" * 10
