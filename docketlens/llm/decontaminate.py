@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ..session import fresh_dir
 from .filters import without_ids
 from .shingles import mix, shingle_hashes, text_buffer, word_hashes
 
@@ -128,17 +129,21 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc
 
     The position is that of the most similar window, in words that hold more
     than punctuation; of equal ones the first.  Items are read in groups of
-    bounded size, with one pass over the documents per group.  Null texts and
-    items with fewer than ``shingle_words`` words match nothing; a repeated
-    document or item gives repeated rows.
+    bounded size, with one pass over the documents per group, whose matches are
+    stored before the next group is read.  Null texts and items with fewer than
+    ``shingle_words`` words match nothing; a repeated document or item gives
+    repeated rows.
     """
     schema = (f"{id_column} long, {item_column} long, similarity double, first_word long, n_words long")
     rows = docs.select(docs[id_column].cast("long"), docs[text_column].cast("string"))
     items = benchmark.select(benchmark[item_column].cast("long"), benchmark[item_text_column].cast("string"))
-    found = docs.sparkSession.createDataFrame([], schema)
+    spark = docs.sparkSession
+    folder = fresh_dir(spark, "benchmark-leaks")
+    spark.createDataFrame([], schema).write.parquet(folder)  # a benchmark may have no items
     for group in _passes(items.toLocalIterator()):
-        found = found.unionByName(rows.mapInArrow(_search(group, shingle_words, percent, schema), schema))
-    return found
+        rows.mapInArrow(_search(group, shingle_words, percent, schema), schema).write.mode("append").parquet(folder)
+        del group  # else it would stay in memory while the next one is read
+    return spark.read.schema(schema).parquet(folder)
 
 
 def _search(group: list[tuple[int, str]], shingle_words: int, percent: int, schema: str):

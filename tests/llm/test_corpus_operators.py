@@ -11,7 +11,7 @@ import pytest
 
 pytest.importorskip("tokenizers")
 
-from docketlens.llm import warc
+from docketlens.llm import decontaminate, warc
 from docketlens.llm.bpe import encode_texts
 from docketlens.llm.credentials import find_credentials
 from docketlens.llm.decontaminate import benchmark_leaks, drop_contaminated
@@ -102,6 +102,17 @@ def test_benchmark_leaks_at_the_similarity_limit(spark):
     assert got == {(i, i): 89 / 111 for i in range(3)}
 
 
+def test_benchmark_is_read_in_groups(spark, monkeypatch, capsys):
+    monkeypatch.setattr(decontaminate, "ITEMS_PER_PASS", 2)
+    items = [prose(100 + i, 20) for i in range(5)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    leaks = benchmark_leaks(table(spark, items), benchmark)
+    assert sorted((r.doc_id, r.item_id) for r in leaks.collect()) == [(i, i) for i in range(5)]
+    leaks.explain()
+    assert "InArrow" not in capsys.readouterr().out  # the plan holds no group's items
+    assert benchmark_leaks(table(spark, items), benchmark.where("false")).count() == 0
+
+
 def test_credentials(spark):
     # All credentials here are made up.
     access, key = "AKIA" + "Q7" * 8, "aB3/" * 10
