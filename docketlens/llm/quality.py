@@ -48,7 +48,11 @@ class QualityModel:
 
 
 def repeats(text: np.ndarray) -> np.ndarray:
-    """For each lag, the largest share of equal bytes in a stretch of the text."""
+    """For each lag, the largest share of equal bytes in a stretch of the text.
+
+    The last stretch is counted back from the end; in a shorter text, what lies
+    before its start counts as unequal.
+    """
     best = np.zeros(len(LAGS), np.float32)
     overlap = int(LAGS[-1]) + STRETCH
     for start in range(0, len(text), CHUNK):
@@ -56,9 +60,10 @@ def repeats(text: np.ndarray) -> np.ndarray:
         for i, lag in enumerate(LAGS):
             same = part[lag:] == part[:-lag]
             whole = len(same) // STRETCH * STRETCH
+            equal = np.count_nonzero(same[-STRETCH:])
             if whole:
-                share = same[:whole].reshape(-1, STRETCH).sum(axis=1, dtype=np.uint8).max() / STRETCH
-                best[i] = max(best[i], share)
+                equal = max(equal, same[:whole].reshape(-1, STRETCH).sum(axis=1, dtype=np.uint8).max())
+            best[i] = max(best[i], equal / STRETCH)
     return best
 
 
@@ -94,7 +99,7 @@ def fit_quality(examples: DataFrame, text_column: str = "text", label_column: st
                     F.col(label_column).cast("int").alias("label")).collect())
     rows = sorted(rows, key=lambda row: row.text)
     rng = np.random.default_rng(seed)
-    texts = [_padded(np.frombuffer(row.text.encode(), np.uint8)) for row in rows]
+    texts = [np.frombuffer(row.text.encode(), np.uint8) for row in rows]
     labels = np.array([row.label for row in rows], np.float32)
     good = float(np.clip(labels.mean(), 0.01, 0.99)) if len(labels) else 0.5
     prior = float(np.log(good / (1 - good)))
@@ -105,6 +110,7 @@ def fit_quality(examples: DataFrame, text_column: str = "text", label_column: st
         return QualityModel(tables, offsets, np.zeros_like(output), prior)
     weight = np.where(labels == 1, 0.5 / good, 0.5 / (1 - good))
     lagged = [repeats(text) for text in texts]
+    texts = [_padded(text) for text in texts]
     bias, columns = 0.0, np.arange(FILTERS)
     scale_tables, scale_output = np.full_like(tables, 1e-3), np.full_like(output, 1e-3)
     for epoch in range(epochs):

@@ -7,6 +7,7 @@ import os
 import random
 import zipfile
 
+import numpy as np
 import pytest
 
 pytest.importorskip("tokenizers")
@@ -18,7 +19,7 @@ from docketlens.llm.decontaminate import benchmark_leaks, drop_contaminated
 from docketlens.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from docketlens.llm.language import fit_languages, identify_languages, inverse_frequencies
 from docketlens.llm.near_dedup import near_duplicates
-from docketlens.llm.quality import fit_quality, score_quality
+from docketlens.llm.quality import fit_quality, repeats, score_quality
 from docketlens.llm.token_lengths import length_histogram, length_quantile, truncated_total
 from docketlens.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 
@@ -192,6 +193,16 @@ def test_classifiers_on_unseen_texts(spark):
     assert sorted(r.doc_id for r in drop_toxic(docs, toxic).collect()) == [*range(40), 80]
 
 
+def test_repeats_reach_the_end_of_the_text():
+    def at_lag_four(text):
+        return repeats(np.frombuffer(text.encode(), np.uint8))[2]
+
+    assert at_lag_four("abc " * 10) == 36 / 64
+    varied = "".join(map(chr, range(33, 93)))
+    assert at_lag_four(varied + "abc " * 17) == 1
+    assert at_lag_four("") == at_lag_four("abc") == 0
+
+
 def test_toxicity_by_rare_words(spark):
     # The rude words are made up; each is in few texts, but there are many of them.
     rude = [first + word for first in "xq" for word in WORDS]
