@@ -53,7 +53,11 @@ def languages_at(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_scores_at(spark: SparkSession, folder: str) -> DataFrame:
-    """The quality of every document, learned from four folds of five."""
+    """The quality of every document, learned from four folds of five.
+
+    Labelled texts of more than ``LONGEST_EXAMPLE`` characters are scored but not
+    learned from, which bounds the memory that training needs.
+    """
     docs = read_table(spark, folder, "documents")
     held_out = fold("doc_id", 5) == 0
     labels = (read_table(spark, folder, "labels").where(~held_out & F.col("quality").isNotNull())
