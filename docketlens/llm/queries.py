@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .alignment import align_tokens
 from .bpe import encode_texts
 from .credentials import STRONG, find_credentials
 from .decontaminate import benchmark_leaks
@@ -14,6 +15,8 @@ from .language import fit_languages, identify_languages, inverse_frequencies
 from .learning import fold, sample_rows, texts_of
 from .near_dedup import near_duplicates
 from .quality import fit_quality, score_quality
+from .ranked_search import rank_documents
+from .repeated_passages import remove_repeats
 from .token_lengths import length_histogram
 from .toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from .warc import archive_pages
@@ -122,3 +125,20 @@ def archived_pages_at(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's record after a round trip through web archives."""
     return archive_pages(read_table(spark, folder, "pages")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "target_uri")
+
+
+def repeated_passages_at(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the 50-byte strings of earlier documents."""
+    found = remove_repeats(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents_at(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 best documents for every benchmark item."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def aligned_tokens_at(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document."""
+    return align_tokens(read_table(spark, folder, "documents"))
