@@ -1,13 +1,15 @@
 """Session helpers.
 
-Library functions run in whatever session the caller built; they never change
-its configuration.  ``build_session`` is a convenience for scripts and tests
+Library functions run in whatever session the caller built; they leave its
+configuration as it was.  ``build_session`` is a convenience for scripts and tests
 that want the settings this library is tuned for.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,3 +65,19 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def released_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Remove the shuffle files of each write in this block as soon as it ends.
+
+    Otherwise they stay until the driver next collects garbage, and a job of
+    several large steps needs the disk space of all of them.
+    """
+    option = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(option)
+    spark.conf.set(option, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(option, before)
