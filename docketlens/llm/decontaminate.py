@@ -5,13 +5,15 @@ shingles, at every position of every document:
 
 1. Only windows in which enough shingles belong to some item of that size are
    fingerprinted; fewer could not reach the similarity.
-2. A window's fingerprint is a 128-bit SimHash.  It is compared with those of all
-   items of that size.  At 80 % similarity about 19 bits differ, and unrelated
-   texts differ in about 64; items within 47 bits are candidates.
+2. A window's fingerprint is a 128-bit SimHash, indexed in 8 blocks of 16 bits.
+   Two fingerprints that differ in at most 39 bits differ in at most 4 bits of
+   some block, so the items near a window in any block include all items within
+   39 bits.  At 80 % similarity about 19 bits differ; unrelated texts differ in 64.
 3. Candidates are confirmed by weighted Jaccard similarity: shared shingle
    occurrences over all shingle occurrences of window and item.
 
-Words are compared without ASCII punctuation and with A-Z in lower case.
+Words are compared without ASCII punctuation and with A-Z in lower case.  Items too
+short for a shingle are found as exact sequences of words.
 """
 
 from __future__ import annotations
@@ -29,7 +31,9 @@ from .filters import without_ids
 from .shingles import mix, shingle_hashes, text_buffer, word_hashes
 
 PUNCTUATION = string.punctuation.encode()
-RADIUS = 47
+BLOCKS = 8
+BLOCK_RADIUS = 4
+RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
 GATE_BITS = 1 << 22
 ITEMS_PER_PASS = 20_000
 CHARS_PER_PASS = 32_000_000
@@ -49,6 +53,7 @@ class BenchmarkIndex:
         self.k, self.percent = shingle_words, percent
         data, offsets = text_buffer(pa.array([text for _, text in items], pa.string()))
         sizes: dict[int, list[tuple[int, np.ndarray]]] = {}
+        self.short: dict[int, dict[int, list[int]]] = {}
         for first, words, counts in word_hashes(data, offsets, PUNCTUATION):
             hashes, lengths = shingle_hashes(words, counts, shingle_words)
             ends = np.cumsum(lengths)
@@ -56,6 +61,9 @@ class BenchmarkIndex:
                 if n_words >= shingle_words:
                     sizes.setdefault(int(lengths[i]), []).append(
                         (items[first + i][0], hashes[ends[i] - lengths[i]:ends[i]]))
+                elif n_words:
+                    sequence = int(shingle_hashes(words[counts[:i].sum():][:n_words], counts[i:i + 1], n_words)[0][0])
+                    self.short.setdefault(n_words, {}).setdefault(sequence, []).append(items[first + i][0])
         self.gate = np.zeros(GATE_BITS, bool)
         self.sizes = {size: _Window(group) for size, group in sorted(sizes.items())}
         for window in self.sizes.values():
@@ -87,6 +95,20 @@ class BenchmarkIndex:
                 yield window.ids[item], similarity, start, width
 
 
+    def short_matches(self, words: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(text, item, first word, words) of the first place of each short item in each text."""
+        for n_words, items in self.short.items():
+            sequences, sizes = shingle_hashes(words, counts, n_words)
+            ends, seen = np.cumsum(sizes), set()
+            for at in np.flatnonzero(np.isin(sequences, np.array(list(items), np.uint64))).tolist():
+                text = int(np.searchsorted(ends, at, side="right"))
+                if counts[text] >= n_words:
+                    for item in items[int(sequences[at])]:
+                        if (text, item) not in seen:
+                            seen.add((text, item))
+                            yield text, item, at - int(ends[text] - sizes[text]), n_words
+
+
 class _Window:
     """The items of one size."""
 
@@ -94,12 +116,23 @@ class _Window:
         self.ids = [item for item, _ in group]
         self.counts = [Counter(shingles.tolist()) for _, shingles in group]
         self.vocabulary = np.unique(np.concatenate([shingles for _, shingles in group]))
-        self.prints = np.stack([simhash(shingles) for _, shingles in group]).view(np.uint64)
+        self.prints = np.stack([simhash(shingles) for _, shingles in group]).view(np.uint16)
+        self.index: dict[tuple[int, int], np.ndarray] = {}
+
+    def _near_in_block(self, block: int, value: int) -> np.ndarray:
+        """Items whose block differs from a value in few bits; worked out once per value."""
+        found = self.index.get((block, value))
+        if found is None:
+            distance = np.bitwise_count(self.prints[:, block] ^ np.uint16(value))
+            found = self.index[block, value] = np.flatnonzero(distance <= BLOCK_RADIUS).astype(np.int32)
+        return found
 
     def near(self, fingerprint: np.ndarray) -> list[int]:
         """All items whose fingerprint lies within the radius."""
-        distance = np.bitwise_count(self.prints ^ fingerprint.view(np.uint64)).sum(axis=1)
-        return np.flatnonzero(distance <= RADIUS).tolist()
+        own = fingerprint.view(np.uint16)
+        some = np.unique(np.concatenate([self._near_in_block(*place) for place in enumerate(own.tolist())]))
+        distance = np.bitwise_count(self.prints[some] ^ own).sum(axis=1)
+        return some[distance <= RADIUS].tolist()
 
     def similarity(self, part: np.ndarray, item: int) -> float:
         """Weighted Jaccard similarity, each shingle weighing its number of occurrences."""
@@ -130,9 +163,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc
     The position is that of the most similar window, in words that hold more
     than punctuation; of equal ones the first.  Items are read in groups of
     bounded size, with one pass over the documents per group, whose matches are
-    stored before the next group is read.  Null texts and items with fewer than
-    ``shingle_words`` words match nothing; a repeated document or item gives
-    repeated rows.
+    stored before the next group is read.  Items with fewer than ``shingle_words``
+    words are found where a document holds exactly their words in a row.  Null
+    texts and items without words match nothing; a repeated document or item
+    gives repeated rows.
     """
     schema = (f"{id_column} long, {item_column} long, similarity double, first_word long, n_words long")
     rows = docs.select(docs[id_column].cast("long"), docs[text_column].cast("string"))
@@ -158,6 +192,8 @@ def _search(group: list[tuple[int, str]], shingle_words: int, percent: int, sche
             for first, words, counts in word_hashes(data, offsets, PUNCTUATION):
                 hashes, sizes = shingle_hashes(words, counts, shingle_words)
                 ends = np.cumsum(sizes)
+                out += [(ids[first + i].as_py(), item, 1.0, start, n_words)
+                        for i, item, start, n_words in index.short_matches(words, counts)]
                 held = np.append(0, np.cumsum(index.gate[hashes & np.uint64(GATE_BITS - 1)]))
                 for i in np.flatnonzero(held[ends] > held[ends - sizes]).tolist():
                     for item, similarity, start, width in index.matches(hashes[ends[i] - sizes[i]:ends[i]]):
@@ -171,6 +207,9 @@ def _search(group: list[tuple[int, str]], shingle_words: int, percent: int, sche
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                       text_column: str = "text") -> DataFrame:
-    """The input rows without documents that hold a benchmark item."""
+    """The input rows without documents that hold a benchmark item.
+
+    Rows with a null id or text stay; repeated rows stay or go together.
+    """
     leaks = benchmark_leaks(docs, benchmark, id_column, text_column)
     return without_ids(docs, leaks, id_column)

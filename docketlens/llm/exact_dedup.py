@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stored
-from .filters import flag_possible, key_filter
+from .filters import flag_possible, free_name, key_filter
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 PREFIX_CHARS = 256
@@ -79,15 +79,16 @@ def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id",
     are shuffled, to keep one of them with its other columns.
     """
     found = exact_duplicates(docs, id_column, text_column).where("group_size > 1")
-    gone = (found.groupBy(F.col(id_column).alias("_id"), F.col("text_sha256").alias("_digest"))
-            .agg(F.max("kept").alias("_kept")))
+    own_id, own_digest, keep, maybe, digest = (
+        free_name(docs, name) for name in ("_id", "_digest", "_kept", "_maybe", "_text_digest"))
+    gone = (found.groupBy(F.col(id_column).alias(own_id), F.col("text_sha256").alias(own_digest))
+            .agg(F.max("kept").alias(keep)))
     repeated = found.where("not kept")
-    flagged = flag_possible(docs, docs[id_column], key_filter(F.col(id_column), repeated), "_maybe")
-    doubtful = (flagged.where("_maybe")
-                .withColumn("_text_digest", F.sha2(normalised(F.col(text_column)), 256))
-                .dropDuplicates([id_column, "_text_digest"]))
-    dropped = gone.where("not _kept")
-    stay = doubtful.join(dropped, F.col(id_column).eqNullSafe(F.col("_id"))
-                         & (F.col("_text_digest") == F.col("_digest")), "left_anti")
-    return (flagged.where("not _maybe").select(docs.columns)
-            .unionByName(stay.select(docs.columns)))
+    flagged = flag_possible(docs, docs[id_column], key_filter(F.col(id_column), repeated), maybe)
+    doubtful = (flagged.where(F.col(maybe))
+                .withColumn(digest, F.sha2(normalised(F.col(text_column)), 256))
+                .dropDuplicates([id_column, digest]))
+    dropped = gone.where(~F.col(keep))
+    stay = doubtful.join(dropped, F.col(id_column).eqNullSafe(F.col(own_id))
+                         & (F.col(digest) == F.col(own_digest)), "left_anti")
+    return flagged.where(~F.col(maybe)).drop(maybe).unionByName(stay.drop(maybe, digest))

@@ -26,12 +26,20 @@ def key_filter(keys: Column, rows: DataFrame) -> DataFrame:
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("_bitmap")))
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """The name, lengthened until no column of the rows has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def flag_possible(rows: DataFrame, key: Column, bitmap: DataFrame, flag: str) -> DataFrame:
     """Add a boolean column: false only where the key is surely not in the set."""
     position = F.bitmap_bit_position(_bit(key))
-    byte = F.substring("_bitmap", F.floor(position / 8).cast("int") + 1, F.lit(1))
+    byte = F.substring(bitmap["_bitmap"], F.floor(position / 8).cast("int") + 1, F.lit(1))
     marked = F.getbit(F.conv(F.hex(byte), 16, 10).cast("long"), (position % 8).cast("int")) == 1
-    joined = rows.join(F.broadcast(bitmap), F.bitmap_bucket_number(_bit(key)) == F.col("_slot"),
+    joined = rows.join(F.broadcast(bitmap), F.bitmap_bucket_number(_bit(key)) == bitmap["_slot"],
                        "left")
     return joined.select(*[rows[f"`{c}`"] for c in rows.columns],
                          F.coalesce(marked, F.lit(False)).alias(flag))
@@ -42,9 +50,10 @@ def without_ids(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
 
     Only rows that the filter can't clear are shuffled for the exact anti join.
     """
-    gone = ids.select(F.col(column).alias("_gone"))
-    flagged = flag_possible(rows, rows[column], key_filter(F.col("_gone"), gone), "_maybe")
-    clear = flagged.where(~F.col("_maybe")).drop("_maybe")
-    doubtful = flagged.where("_maybe").drop("_maybe")
+    id_name, flag = free_name(rows, "_gone"), free_name(rows, "_maybe")
+    gone = ids.select(F.col(column).alias(id_name))
+    flagged = flag_possible(rows, rows[column], key_filter(F.col(id_name), gone), flag)
+    clear = flagged.where(~F.col(flag)).drop(flag)
+    doubtful = flagged.where(F.col(flag)).drop(flag)
     return clear.unionByName(
-        doubtful.join(gone.distinct(), doubtful[column] == F.col("_gone"), "left_anti"))
+        doubtful.join(gone.distinct(), F.col(column) == F.col(id_name), "left_anti"))

@@ -40,6 +40,7 @@ from .shingles import mix, shingle_sets
 BANDS = 25
 ROWS = 5
 UNIVERSE = 1 << 20
+OUT_BYTES = 1 << 22
 
 
 class CirculantSigner:
@@ -96,10 +97,17 @@ def _sets_of(shingle_words: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s for s in shingle_sets(batch.column(0), shingle_words) if len(s)]
+            digests, sets, size = [], [], 0
+            for shingles in shingle_sets(batch.column(0), shingle_words):
+                if len(shingles):
+                    digests.append(set_digest(shingles))
+                    sets.append(shingles.tobytes())
+                    size += len(sets[-1])
+                if size > OUT_BYTES:
+                    yield pa.RecordBatch.from_arrays([pa.array(digests), pa.array(sets)], schema=schema)
+                    digests, sets, size = [], [], 0
             yield pa.RecordBatch.from_arrays(
-                [pa.array([set_digest(s) for s in sets], pa.binary()),
-                 pa.array([s.tobytes() for s in sets], pa.binary())], schema=schema)
+                [pa.array(digests, pa.binary()), pa.array(sets, pa.binary())], schema=schema)
 
     return run
 

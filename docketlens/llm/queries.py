@@ -21,6 +21,8 @@ from .token_lengths import length_histogram
 from .toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from .warc import archive_pages
 
+# Bounds of the labelled samples that classifiers are fitted on: texts of each label,
+# texts of all languages together, and characters of one text.
 EXAMPLES_PER_GROUP = 2000
 LANGUAGE_EXAMPLES = 4000
 LONGEST_EXAMPLE = 200_000
@@ -42,13 +44,17 @@ def benchmark_leaks_at(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def languages_at(spark: SparkSession, folder: str) -> DataFrame:
-    """The nearest language of every document, learned from three folds of four."""
+    """The nearest language of every document, learned from three folds of four.
+
+    Clusters are fitted on about ``LANGUAGE_EXAMPLES`` labelled texts, at least one
+    per language; term frequencies come from all texts of those folds.
+    """
     docs = read_table(spark, folder, "documents")
     held_out = fold("doc_id", 4) == 2
     learn = docs.where(~held_out)
     labelled = learn.where("lang is not null").select("doc_id", "lang")
     n_languages = max(labelled.agg(F.approx_count_distinct("lang")).first()[0], 1)
-    chosen = sample_rows(labelled, F.col("lang"), LANGUAGE_EXAMPLES // n_languages)
+    chosen = sample_rows(labelled, F.col("lang"), max(LANGUAGE_EXAMPLES // n_languages, 1))
     model = fit_languages(texts_of(learn.select("doc_id", "text"), chosen), inverse_frequencies(learn))
     found = identify_languages(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"),
@@ -75,7 +81,11 @@ def quality_scores_at(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def learned_toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> ToxicityModel:
-    """Learn toxicity from confirmed labels and unlabelled text of four folds of five."""
+    """Learn toxicity from confirmed labels and unlabelled text of four folds of five.
+
+    At most ``EXAMPLES_PER_GROUP`` confirmed texts and twice as many unlabelled ones
+    are sampled.
+    """
     learn = fold("doc_id", 5) != 0
     labels = read_table(spark, folder, "labels").where(learn & F.col("toxic").isNotNull())
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.0

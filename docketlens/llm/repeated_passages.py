@@ -29,11 +29,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import stored
+from ..session import released_shuffles, stored
 from .shingles import mix
 
-BLOCK_BYTES = 8 << 20
-BUCKET_BYTES = 32 << 20
+BLOCK_BYTES = 4 << 20
+BUCKET_BYTES = 16 << 20
 CHUNK = 1 << 16
 ODD = 0x9E3779B97F4A7C15
 LETTERS = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(ODD))
@@ -256,7 +256,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = rows.where("doc_id is not null").select(block_of, "doc_id", "text")
 
     def compared(questions: DataFrame, label: str) -> DataFrame:
-        return stored(questions.groupBy("bucket").applyInArrow(answer, ANSWER), label)
+        with released_shuffles(docs.sparkSession):
+            return stored(questions.groupBy("bucket").applyInArrow(answer, ANSWER), label)
 
     def with_answers(answers: DataFrame, run: Callable, schema: str) -> DataFrame:
         return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)

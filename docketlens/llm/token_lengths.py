@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import stored
+
 BAND = 1024
 
 
@@ -21,12 +23,13 @@ def length_histogram(lengths: DataFrame, column: str = "n_tokens") -> DataFrame:
     corpus total with every document cut to this length, and ``share_within``
     is the share of documents up to it, which gives quantiles.  Rows with a null
     length are ignored.  Sums run inside bands of 1,024 lengths and are shifted
-    by the totals of higher bands, so no task holds all lengths.
+    by the totals of higher bands, so no task holds all lengths.  The counts per
+    length are stored first, so texts are encoded once.
     """
-    counted = (lengths.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("n_tokens"))
+    counted = stored(lengths.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("n_tokens"))
                .agg(F.count("*").alias("documents"))
                .withColumn("tokens", F.col("n_tokens") * F.col("documents"))
-               .withColumn("band", F.floor(F.col("n_tokens") / BAND)))
+               .withColumn("band", F.floor(F.col("n_tokens") / BAND)), "length-counts")
     bands = counted.groupBy("band").agg(F.sum("documents").alias("band_documents"),
                                         F.sum("tokens").alias("band_tokens"))
     higher = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)

@@ -159,11 +159,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text_column: str = "text",
                threshold: float = 0.5) -> DataFrame:
-    """The input rows whose text scores below the threshold, with all their columns."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            text = batch.column(batch.schema.names.index(text_column)).cast(pa.string())
-            yield batch.filter(pa.array([model.score(present) < threshold for present in word_slots(text)],
-                                        pa.bool_()))
+    """The input rows whose text scores below the threshold, with all their columns.
+
+    Null texts count as empty; repeated rows stay or go together.
+    """
+    @F.arrow_udf("double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in texts:
+            yield pa.array([model.score(present) for present in word_slots(column)], pa.float64())
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.where(score(docs[text_column].cast("string")) < threshold)

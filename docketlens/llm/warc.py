@@ -257,7 +257,8 @@ def read_packages(packages: DataFrame) -> DataFrame:
 
     ranges = stored(packages.select("package").mapInArrow(locate, "package string, start long, length long"),
                     "record-ranges")
-    return ranges.repartition(F.col("package"), F.col("start")).mapInArrow(read, RECORD_SCHEMA)
+    total = ranges.agg(F.sum("length")).first()[0] or 0
+    return ranges.repartition(total // RANGE_BYTES + 1, "package", "start").mapInArrow(read, RECORD_SCHEMA)
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from docketlens.llm.credentials import find_credentials
 from docketlens.llm.decontaminate import benchmark_leaks, drop_contaminated
 from docketlens.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from docketlens.llm.language import fit_languages, identify_languages, inverse_frequencies
-from docketlens.llm.near_dedup import near_duplicates
+from docketlens.llm.near_dedup import drop_near_duplicates, near_duplicates
 from docketlens.llm.quality import fit_quality, repeats, score_quality
 from docketlens.llm.token_lengths import length_histogram, length_quantile, truncated_total
 from docketlens.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
@@ -89,7 +89,7 @@ def test_benchmark_leaks(spark):
              f"{items[0]} {prose(4, 10)} {items[7]}", " ".join(items[5].split()[:12]), "too short"]
     docs = table(spark, texts)
     got = {(r.doc_id, r.item_id): (r.similarity, r.first_word) for r in benchmark_leaks(docs, benchmark).collect()}
-    assert got == {(3, 3): (1.0, 50), (4, 0): (1.0, 0), (4, 7): (1.0, 30)}
+    assert got == {(3, 3): (1.0, 50), (4, 0): (1.0, 0), (4, 7): (1.0, 30), (6, 8): (1.0, 0)}
     assert sorted(r.doc_id for r in drop_contaminated(docs, benchmark).collect()) == [0, 1, 2, 5, 6]
 
 
@@ -229,3 +229,33 @@ def test_languages(spark):
     assert [got[i].lang for i in range(60, 63)] == ["und"] * 3 and not got[63].accepted
     empty = fit_languages(examples.where("false"), model.weights)
     assert identify_languages(table(spark, ["abc"]), empty).first().lang == "und"
+
+
+def test_window_index_finds_what_a_full_comparison_finds():
+    rng = np.random.default_rng(4)
+    items = [(i, rng.integers(0, 1 << 60, 40).astype(np.uint64)) for i in range(300)]
+    window = decontaminate._Window(items)
+    for item, shingles in items:
+        part = np.where(rng.random(40) < rng.random(), shingles, rng.integers(0, 1 << 60, 40).astype(np.uint64))
+        mark = decontaminate.simhash(part)
+        distance = np.bitwise_count(window.prints ^ mark.view(np.uint16)).sum(axis=1)
+        assert window.near(mark) == np.flatnonzero(distance <= decontaminate.RADIUS).tolist()
+
+
+def test_short_benchmark_items_are_found_as_word_sequences(spark):
+    docs = table(spark, ["two plus two", "so TWO plus, two!", "two plus", "plus two two", "twotwo plus two", None])
+    items = spark.createDataFrame([(7, "Two plus two"), (8, "zwei"), (9, "..."), (10, None)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.similarity, r.first_word, r.n_words) for r in benchmark_leaks(docs, items).collect()}
+    assert found == {(0, 7, 1.0, 0, 3), (1, 7, 1.0, 1, 3)}
+
+
+def test_stages_keep_columns_with_any_name(spark):
+    names = ["_slot", "_bitmap", "_maybe", "_gone", "_id", "_digest", "_kept", "_text_digest", "a.b"]
+    rows = [(i, text, *range(len(names))) for i, text in enumerate([prose(1, 60), prose(1, 60), prose(2, 60), None])]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id long", "text string", *(f"`{n}` int" for n in names)]))
+    items = spark.createDataFrame([(1, prose(2, 30))], "item_id long, text string")
+    model = fit_toxicity(spark.createDataFrame([], "text string, toxic boolean"), 0.1)
+    for kept, ids in ((drop_exact_duplicates(docs), [1, 2, 3]), (drop_near_duplicates(docs), [0, 2, 3]),
+                      (drop_contaminated(docs, items), [0, 1, 3]), (drop_toxic(docs, model), [0, 1, 2, 3])):
+        assert kept.columns == docs.columns
+        assert sorted((r.doc_id, r[-1]) for r in kept.collect()) == [(i, 8) for i in ids]
