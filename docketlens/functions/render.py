@@ -12,14 +12,17 @@ def double_text(col: Column) -> Column:
 
     At least one fraction digit and never an exponent: 15.78, 0.0, 25000.0,
     10000000.0.  Spark's own cast uses an exponent for very large or very
-    small magnitudes; those values go through a decimal of the same shortest
-    digits and lose only trailing zeros.
+    small magnitudes; its digits are then written out around the point.
     """
     plain = col.cast("string")
-    wide = F.regexp_replace(col.try_cast("decimal(38,18)").cast("string"), r"0+$", "")
-    wide = F.when(wide.endswith("."), F.concat(wide, F.lit("0"))).otherwise(wide)
-    # Magnitudes beyond the decimal's range keep Spark's own text.
-    return F.when(plain.contains("E"), F.coalesce(wide, plain)).otherwise(plain)
+    sign = F.when(plain.startswith("-"), "-").otherwise("")
+    power = F.regexp_extract(plain, r"E(-?\d+)$", 1).try_cast("int")
+    digits = F.regexp_replace(F.regexp_replace(plain, r"E.*|^-", ""), r"\.0$|\.", "")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    filled = F.rpad(digits, F.greatest(power + 1, F.length(digits)), F.lit("0"))
+    rest = F.substring(filled, power + 2, F.length(filled))
+    large = F.concat(F.substring(filled, F.lit(1), power + 1), F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    return F.when(power.isNull(), plain).otherwise(F.concat(sign, F.when(power < 0, small).otherwise(large)))
 
 
 def value_text(col: Column, data_type: T.DataType) -> Column:

@@ -7,21 +7,17 @@ quartiles, and outliers counted outside the whiskers.
 
 No step sorts or gathers a whole group in one task:
 
-* values are first counted per (group, distinct value), with map-side
-  combining, so duplicates cost nothing, and the counts are checkpointed once;
-* a group with fewer than ``large_group_rows`` values reads its order
-  statistics from a running count over its distinct values (at most that many
-  rows in one window partition);
-* a larger group first brackets each needed rank with a mergeable quantile
-  sketch (rank error at most n / accuracy), counts the values below each
-  bracket with an ordinary aggregate, and runs the running count only over the
-  values inside the bracket, about 20 n / accuracy of them;
-* whiskers and outliers are plain conditional aggregates against the
-  per-group quartiles.
-
-Per-group frames (sizes, brackets, quartiles) hold one row per group; adaptive
-execution broadcasts them when their measured size is small and otherwise
-uses a shuffle join, whose skewed partitions it splits.
+* values are first counted per (group, distinct value), with map-side combining,
+  so duplicates cost nothing, and the counts are stored once;
+* the counts are dealt out by ranges of (group, value), so a large group spans
+  several ranges; the number of values in lower ranges of the group, plus a
+  running count inside each range, gives every value's exact rank;
+* whiskers and outliers are plain conditional aggregates against the per-group
+  quartiles.
+
+Groups of any size take the same steps.  Per-group frames hold one row per group;
+adaptive execution broadcasts them when their measured size is small and
+otherwise uses a shuffle join, whose skewed partitions it splits.
 """
 
 from __future__ import annotations
@@ -31,11 +27,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..session import stored
 
 QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
-# Bracket half-width in sketch errors: the bracket holds the exact rank with margin.
-_MARGIN_ERRORS = 10.0
 
 
 def _join_groups(left: DataFrame, right: DataFrame, groups: list[str], how: str = "inner") -> DataFrame:
@@ -66,87 +60,38 @@ def _interpolate(pos: Column, k: Column, v_k: Column, v_k1: Column) -> Column:
     return v_k + (pos - k) * (v_k1 - v_k)
 
 
-def _small_group_quartiles(counted: DataFrame, groups: list[str]) -> DataFrame:
-    """Quartiles from a running count over each (small) group's distinct values."""
-    by_group = Window.partitionBy(*groups)
-    running = by_group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (counted.withColumn("_cum", F.sum("_cnt").over(running))
-              .withColumn("_lo", F.col("_cum") - F.col("_cnt")))
-    aggs = []
+def _ranked(counted: DataFrame, groups: list[str]) -> DataFrame:
+    """Each group's distinct values with its size _n and the ranks [_lo, _cum) of the value."""
+    ranged = stored(counted.repartitionByRange(*groups, "_v").withColumn("_range", F.spark_partition_id()),
+                    "value-ranges")
+    in_order = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy(*groups, "_range").agg(F.sum("_cnt").alias("_size"))
+    ranges = ranges.select(*groups, "_range", F.coalesce(F.sum("_size").over(in_order), F.lit(0)).alias("_below"),
+                           F.sum("_size").over(Window.partitionBy(*groups)).alias("_n"))
+    running = Window.partitionBy(*groups, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    return (_join_groups(ranged, ranges, [*groups, "_range"])
+            .withColumn("_cum", F.col("_below") + F.sum("_cnt").over(running))
+            .withColumn("_lo", F.col("_cum") - F.col("_cnt")))
+
+
+def _quartiles(ranked: DataFrame, groups: list[str]) -> DataFrame:
+    found = []
     for name, p in QUARTILES:
-        pos, k, k1 = _positions(p)
-        ranked = ranked.withColumn(f"_{name}_pos", pos).withColumn(f"_{name}_k", k) \
-            .withColumn(f"_{name}_k1", k1)
-        aggs += [_order_stat(F.col(f"_{name}_k")).alias(f"_{name}_a"),
-                 _order_stat(F.col(f"_{name}_k1")).alias(f"_{name}_b"),
-                 F.first(f"_{name}_pos").alias(f"_{name}_pos"), F.first(f"_{name}_k").alias(f"_{name}_k")]
-    stats = ranked.groupBy(*groups).agg(F.first("_n").alias("_n"), *aggs)
+        _, k, k1 = _positions(p)
+        found += [_order_stat(k).alias(f"_{name}_a"), _order_stat(k1).alias(f"_{name}_b")]
+    stats = ranked.groupBy(*groups).agg(F.max("_n").alias("_n"), *found)
     return stats.select(*groups, "_n", *[
-        _interpolate(F.col(f"_{n}_pos"), F.col(f"_{n}_k"), F.col(f"_{n}_a"), F.col(f"_{n}_b")).alias(n)
-        for n, _ in QUARTILES])
-
-
-def _large_group_quartiles(values: DataFrame, counted: DataFrame, groups: list[str],
-                           large: DataFrame, accuracy: int) -> DataFrame:
-    """Quartiles of large groups from sketch brackets and counts below them."""
-    margin = _MARGIN_ERRORS / accuracy
-    probes = []
-    for _, p in QUARTILES:
-        probes += [max(0.0, p - margin), min(1.0, p + margin)]
-    vals = _join_groups(values, large.select(*groups), groups, "left_semi")
-    bounds = vals.groupBy(*groups).agg(F.percentile_approx("_v", probes, accuracy).alias("_b"))
-    bounds = _join_groups(large, bounds, groups)
-    cnt = _join_groups(counted, bounds, groups)
-    below = cnt.groupBy(*groups).agg(*[
-        F.coalesce(F.sum(F.when(F.col("_v") < F.col("_b")[2 * i], F.col("_cnt"))), F.lit(0))
-        .alias(f"_below_{name}") for i, (name, _) in enumerate(QUARTILES)])
-    brackets = _join_groups(bounds, below, groups)
-    entries = F.array(*[F.struct(F.lit(name).alias("q"), F.lit(p).alias("p"),
-                                 F.col("_b")[2 * i].alias("lo"), F.col("_b")[2 * i + 1].alias("hi"),
-                                 F.col(f"_below_{name}").alias("below"))
-                        for i, (name, p) in enumerate(QUARTILES)])
-    per_q = brackets.select(*groups, "_n", F.explode(entries).alias("_e")) \
-        .select(*groups, "_n", "_e.*")
-    cand = (_join_groups(counted, per_q, groups)
-            .where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))))
-    running = Window.partitionBy(*groups, "q").orderBy("_v") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cand = (cand.withColumn("_cum", F.col("below") + F.sum("_cnt").over(running))
-            .withColumn("_lo", F.col("_cum") - F.col("_cnt")))
-    pos = (F.col("_n") - 1).cast("double") * F.col("p")
-    k = F.floor(pos)
-    k1 = F.least(k + 1, F.col("_n") - 1)
-    cand = cand.withColumn("_pos", pos).withColumn("_k", k).withColumn("_k1", k1)
-    per_quartile = (cand.groupBy(*groups, "q")
-                    .agg(F.first("_n").alias("_n"), F.first("_pos").alias("_pos"), F.first("_k").alias("_k"),
-                         _order_stat(F.col("_k")).alias("_a"), _order_stat(F.col("_k1")).alias("_bv")))
-    value = _interpolate(F.col("_pos"), F.col("_k"), F.col("_a"), F.col("_bv"))
-    value = F.when(F.col("_a").isNull() | F.col("_bv").isNull(),
-                   F.raise_error(F.lit("quantile bracket missed its rank"))).otherwise(value)
-    per_quartile = per_quartile.withColumn("_value", value)
-    return (per_quartile.groupBy(*groups)
-            .agg(F.first("_n").alias("_n"),
-                 *[F.max(F.when(F.col("q") == name, F.col("_value"))).alias(name) for name, _ in QUARTILES]))
-
-
-def box_stats(df: DataFrame, group_cols: Sequence[str], value_col: str,
-              large_group_rows: int = 100_000, accuracy: int = 100_000) -> DataFrame:
+        _interpolate(*_positions(p)[:2], F.col(f"_{name}_a"), F.col(f"_{name}_b")).alias(name)
+        for name, p in QUARTILES])
+
+
+def box_stats(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
     """n, q1, median, q3, whisker_low, whisker_high, n_outliers per group."""
     groups = list(group_cols)
     values = (df.where(F.col(value_col).isNotNull())
               .select(*groups, F.col(value_col).cast("double").alias("_v")))
-    counted = values.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_cnt"))
-    # Every later step reads the per-value counts; storing them once in the
-    # shared folder keeps the source from being scanned and aggregated again
-    # for each of them, and cuts the lineage.
-    shared_dir(df.sparkSession)
-    counted = counted.checkpoint(eager=True)
-    sizes = counted.groupBy(*groups).agg(F.sum("_cnt").alias("_n"))
-    small = sizes.where(F.col("_n") < large_group_rows)
-    large = sizes.where(F.col("_n") >= large_group_rows)
-    small_counted = _join_groups(counted, small, groups)
-    quartiles = _small_group_quartiles(small_counted, groups).unionByName(
-        _large_group_quartiles(values, counted, groups, large, accuracy))
+    counted = stored(values.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_cnt")), "value-counts")
+    quartiles = _quartiles(_ranked(counted, groups), groups)
     iqr = F.col("q3") - F.col("q1")
     fenced = quartiles.withColumn("_low", F.col("q1") - F.lit(1.5) * iqr) \
         .withColumn("_high", F.col("q3") + F.lit(1.5) * iqr)

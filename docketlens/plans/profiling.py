@@ -261,6 +261,29 @@ def profile_catalog(catalog: Catalog, out_dir: str) -> DataFrame:
     return read_csv(spark, f"{base}/column_actions", ACTION_SCHEMA)
 
 
+def release_catalog(catalog: Catalog, actions: DataFrame, out_dir: str) -> DataFrame:
+    """Write each table without its personal and unhelpful columns; list what stayed and went.
+
+    ``actions`` are the rows of ``column_actions``, one per column, which the
+    driver reads to choose the columns.  A table without a column to keep isn't
+    written.
+    """
+    spark = _spark(catalog)
+    drop = F.coalesce(F.col("likely_pii") | F.col("action").startswith("drop"), F.lit(False))
+    removed = {tuple(row) for row in actions.where(drop).select("table_name", "column_name").collect()}
+    lists, counts = [], None
+    for name, table in catalog.items():
+        kept = [c for c in table.columns if (name, c) not in removed]
+        gone = [c for c in table.columns if (name, c) in removed]
+        if kept:
+            table.select(*map(quote_name, kept)).write.parquet(f"{out_dir.rstrip('/')}/{name}.parquet")
+        lists.append((name, ", ".join(kept), ", ".join(gone)))
+        n = table.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
+        counts = n if counts is None else counts.unionByName(n)
+    listed = literal_frame(spark, lists, "table_name string, kept_columns string, removed_columns string")
+    return counts.join(listed, "table_name").select("table_name", "n_rows", "kept_columns", "removed_columns")
+
+
 # ------------------------------------------------------------------ jobs
 
 
@@ -336,5 +359,10 @@ def sample_linked_dockets_at(spark: SparkSession, folder: str, n: int = 10) -> D
                                  read_table(spark, folder, "payment_plans"), n)
 
 
+def release_catalog_at(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    return release_catalog(read_catalog(spark, folder), _actions(spark, folder),
+                           out_dir or fresh_dir(spark, "catalog-release"))
+
+
 def profile_catalog_at(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     return profile_catalog(read_catalog(spark, folder), out_dir or fresh_dir(spark, "profile"))

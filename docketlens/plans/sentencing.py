@@ -23,7 +23,9 @@ from ..functions.durations import (age_in_years, duration_hours, duration_whole_
                                    duration_years)
 from ..operators.box_stats import box_stats
 from ..operators.reshape import top_k
+from ..session import stored
 from ..sources.tables import read_table
+from .cleaning import dedupe_sentences
 
 DOCKET = "docket_number"
 OFFENSE_KEYS = ("docket_number", "otn", "offense_sequence_number")
@@ -307,6 +309,33 @@ def sentence_length_months(sentences: DataFrame, cases: DataFrame,
                          duration_whole_months("max").alias("max_months"))
 
 
+def adjusted_sentence_lengths(sentences: DataFrame, cases: DataFrame, offenses: DataFrame) -> DataFrame:
+    """Judges' mean maximum lengths by sentence type and race, beside those expected for their caseload.
+
+    A sentence's expected length is the mean over all judges and races for its
+    statute section and sentence type.  ``ratio`` above 1 means longer sentences
+    than others give for the same offenses.  Rows are summed per judge, race and
+    section first; the expected lengths then come from those sums.
+    """
+    sentence = dedupe_sentences(sentences)
+    offense = (offenses.where(~F.col("title").isin(*NON_STATUTE_TITLES))
+               .select(DOCKET, "offense_sequence_number", "title", "section", "sub_section").distinct())
+    race = cases.select(DOCKET, "defendant_race").distinct()
+    stratum = ["title", "section", "sentence_type"]
+    cells = stored(
+        sentence.join(offense, [DOCKET, "offense_sequence_number"]).join(race, DOCKET)
+        .withColumn("months", duration_whole_months("max")).where("months is not null")
+        .groupBy(*stratum, "disposing_judge", "defendant_race")
+        .agg(F.count("*").alias("n"), F.sum("months").alias("months")), "caseload-cells")
+    usual = cells.groupBy(*[F.col(c).alias(f"_{c}") for c in stratum]).agg(
+        (F.sum("months") / F.sum("n")).alias("usual"))
+    joined = cells.join(usual, [cells[c].eqNullSafe(usual[f"_{c}"]) for c in stratum])
+    sums = joined.groupBy("disposing_judge", "sentence_type", "defendant_race").agg(
+        F.sum("n").alias("n"), (F.sum("months") / F.sum("n")).alias("mean_months"),
+        (F.sum(F.col("usual") * F.col("n")) / F.sum("n")).alias("expected_months"))
+    return sums.withColumn("ratio", F.try_divide("mean_months", "expected_months"))
+
+
 def top_k_values(offenses: DataFrame, column: str = "description", k: int = 6) -> DataFrame:
     """The k most frequent values of one offense column."""
     return top_k(offenses, column, k)
@@ -431,6 +460,10 @@ def sentence_length_months_at(spark: SparkSession, folder: str) -> DataFrame:
     return sentence_length_months(s, c, o)
 
 
+def adjusted_sentence_lengths_at(spark: SparkSession, folder: str) -> DataFrame:
+    return adjusted_sentence_lengths(*_tables(spark, folder, "sentence_records", "case_records", "offense_records"))
+
+
 def top_k_values_at(spark: SparkSession, folder: str, column: str = "description",
                     k: int = 6) -> DataFrame:
     return top_k_values(read_table(spark, folder, "offense_records"), column, k)

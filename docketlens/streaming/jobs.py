@@ -29,10 +29,9 @@ from pyspark.sql import types as T
 
 from ..functions.identity import defendant_id
 from ..functions.money import OWED_CATEGORIES, cents
-from ..session import fresh_dir
-from ..operators.joins import broadcast_if_bounded
 from ..operators.literal import literal_frame
-from ..sources.extracts import MAX_FILES, split_fields, unquote
+from ..session import fresh_dir
+from ..sources.extracts import split_fields, unique_names, unquote
 from ..sources.fs import child_dirs
 from ..sources.tables import read_table, stream_table
 from .store import read_latest, upsert_snapshot
@@ -142,7 +141,8 @@ def _resolve_extract_batch(root: str) -> Callable[[DataFrame, int], None]:
         heads = (lines.where(F.col("line_no") == 1)
                  .groupBy("file_name")
                  .agg(F.min("batch_id").alias("header_batch"), F.first("line").alias("header_line"))
-                 .select("file_name", "header_batch", F.split("header_line", r"\|", -1).alias("header")))
+                 .select("file_name", "header_batch", 
+                         unique_names(F.split("header_line", r"\|", -1)).alias("header")))
         # A line is resolved in the batch where both it and its header are
         # present: this batch's lines with a known header, plus earlier lines
         # of files whose header arrived in this batch (a pruned, filtered scan).
@@ -152,7 +152,7 @@ def _resolve_extract_batch(root: str) -> Callable[[DataFrame, int], None]:
         if late_files:
             data = data.unionByName(lines.where((F.col("line_no") > 1) & (F.col("batch_id") < batch_id)
                                                 & F.col("file_name").isin(late_files)))
-        ready = (data.join(broadcast_if_bounded(heads, MAX_FILES), "file_name")
+        ready = (data.join(heads, "file_name")
                  .where(F.greatest("batch_id", "header_batch") == batch_id))
         raw = split_fields(F.col("line"))
         ready = ready.select("file_name", "line_no", "line", "header",

@@ -162,18 +162,23 @@ def test_docket_groups_match_union_find(spark, request, which):
     assert got == expected
 
 
-def test_box_stats_large_group_path_matches_small(spark, sf001):
-    import os
+def test_box_stats_of_large_groups(spark):
+    import numpy as np
 
     from docketlens.operators.box_stats import box_stats
-    fin = spark.read.parquet(os.path.join(sf001, "financial_records.parquet"))
-    # A null group, repeated values and groups on both sides of the size threshold.
-    fin = fin.withColumn("g", fin.assessment_category).union(
-        fin.limit(50).withColumn("g", fin.otn.substr(1, 0).cast("string").substr(5, 1)))
-    exact = box_stats(fin, ["g"], "balance", large_group_rows=10 ** 9)
-    bracketed = box_stats(fin, ["g"], "balance", large_group_rows=20, accuracy=100)
-    assert normalized(exact.collect()) == normalized(bracketed.collect())
-    assert exact.count() == fin.select("g").distinct().count()
+    rng = np.random.default_rng(2)
+    groups = {None: rng.normal(0, 50, 30_000).round(1), "b": rng.normal(5, 1, 7),
+              "mostly one": np.append(np.full(9_000, 7.0), np.arange(1000.0))}
+    rows = spark.createDataFrame([(g, float(v)) for g, values in groups.items() for v in values], "g string, v double")
+    found = {r.g: r for r in box_stats(rows, ["g"], "v").collect()}
+    for g, values in groups.items():
+        q1, median, q3 = np.quantile(values, [0.25, 0.5, 0.75])
+        inside = values[(values >= q1 - 1.5 * (q3 - q1)) & (values <= q3 + 1.5 * (q3 - q1))]
+        assert tuple(found[g])[2:] == pytest.approx(
+            (q1, median, q3, inside.min(), inside.max(), len(values) - len(inside)))
+    # 9,001 of 10,000 values are 7, so both quartiles are 7 and all else lies outside.
+    one = found["mostly one"]
+    assert (one.n, one.q1, one.median, one.q3, one.n_outliers) == (10_000, 7.0, 7.0, 7.0, 999)
 
 
 def test_bail_to_outcome_example(spark):

@@ -6,6 +6,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from docketlens.plans import cleaning as cl
@@ -77,7 +78,8 @@ def test_typed_catalog_skips_then_replaces(spark, sf0001):
 def test_column_documents_align(spark, scratch_dir):
     rows = [("A", 1.0, "x"), ("A", None, "y"), ("A", 3.0, None), ("B", 4.0, "z")]
     df = spark.createDataFrame(rows, "county string, v double, t string")
-    docs = cl.write_column_documents(df, "county", os.path.join(scratch_dir, "docs"), chunk_rows=2)
+    docs = cl.write_column_documents(df, "county", F.length("t"), os.path.join(scratch_dir, "docs"))
+    assert sorted((r.county, r.part or 0, r.n_rows) for r in docs.collect()) == [("A", 0, 1), ("A", 1, 2), ("B", 1, 1)]
     total = 0
     for r in docs.collect():
         doc = json.loads(r.document)

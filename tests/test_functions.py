@@ -15,13 +15,16 @@ from docketlens.operators.distinct import approx_distinct_counts
 
 
 def test_double_text_shortest_without_exponent(spark):
-    values = [15.78, 0.0, 25000.0, 1e7, 1.5e-5, -3.0, 123456789.25, 1e30, None, 2.5e-12]
+    values = [15.78, 0.0, 25000.0, 1e7, 1.5e-5, -3.0, 123456789.25, 1e30, None, 2.5e-12,
+              1.5e-20, -2.5e21, 1.7976931348623157e308, 5e-324, float("inf")]
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = [r[0] for r in df.select(double_text(F.col("v"))).collect()]
     assert got[:8] == ["15.78", "0.0", "25000.0", "10000000.0", "0.000015", "-3.0",
-                       "123456789.25", "1.0E30"]
+                       "123456789.25", "1" + "0" * 30 + ".0"]
     assert got[8] is None
-    assert got[9] == "0.0000000000025"
+    assert got[9:12] == ["0.0000000000025", "0.000000000000000000015", "-2500000000000000000000.0"]
+    assert [float(text) for text in got[12:14]] == values[12:14] and "E" not in "".join(got[12:14])
+    assert got[14] == "Infinity"
 
 
 def test_snake_case_expression(spark):

@@ -98,3 +98,19 @@ def test_column_stats_keep_filter_keeps_full_table_positions(spark):
         ("empty", "docket_number"): (1, 0, 0, None),
         ("empty", "c"): (2, 0, 0, None),
     }
+
+
+def test_release_leaves_out_personal_and_unhelpful_columns(spark, scratch_dir):
+    # Made-up names and dates.
+    people = spark.createDataFrame(
+        [(f"D{i}", "Doe", "1980-01-01", "x", i % 3) for i in range(6)] * 2,
+        "docket_number string, defendant_name string, defendant_dob string, constant string, `a b` int")
+    catalog = {"people": people, "flags": spark.createDataFrame([("y",)] * 3, "flag string")}
+    actions = pr.column_actions(pr.column_stats(catalog), pr.table_stats(
+        {"t": spark.createDataFrame([], "docket_number string, otn string")}))
+    found = sorted(map(tuple, pr.release_catalog(catalog, actions, scratch_dir).collect()))
+    assert found == [("flags", 3, "", "flag"),
+                     ("people", 12, "docket_number, a b", "defendant_name, defendant_dob, constant")]
+    released = spark.read.parquet(f"{scratch_dir}/people.parquet")
+    assert released.columns == ["docket_number", "a b"]
+    assert sorted(map(tuple, released.collect())) == sorted((f"D{i}", i % 3) for i in range(6) for _ in "ab")
