@@ -11,12 +11,13 @@ length, and what the first round settles takes no part in the second:
    is smallest in it.  Only anchors are ranked, about one position in 17, since
    equal strings have equal anchors.  If no other document holds the 16 bytes at an
    anchor, the strings around it are unique.  The whole stretch of an anchor's
-   strings is ranked too: if an earlier document holds that, all of them repeat.
+   strings is ranked too: if an earlier document holds that, all of them repeat, and
+   if the 16 bytes stand in no other stretch, the first document's are all new.
 2. 50 bytes.  Each string that is still open is ranked at its full length.
 
 Documents are dealt into blocks of bounded size.  A block sends each rank once,
 with its smallest document, so a passage that a third of all documents share
-reaches the task that compares it once per block.  The answer is one bit per rank.
+reaches the task that compares it once per block.
 """
 
 from __future__ import annotations
@@ -37,8 +38,8 @@ BUCKET_BYTES = 16 << 20
 CHUNK = 1 << 16
 ODD = 0x9E3779B97F4A7C15
 LETTERS = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(ODD))
-QUESTION = "bucket long, block long, ranks binary, documents binary"
-ANSWER = "block long, bucket long, earlier binary, shared binary"
+QUESTION = "bucket long, block long, ranks binary, documents binary, counts binary"
+ANSWER = "block long, bucket long, earlier binary, shared binary, totals binary"
 
 
 def doubled(ranks: np.ndarray, size: int, length: int) -> np.ndarray:
@@ -146,11 +147,11 @@ def _values(planes: bytes, kind: type) -> np.ndarray:
 
 
 def ask(ranks: np.ndarray, documents: np.ndarray, block: int, n_buckets: int) -> pa.Table:
-    """A block's distinct ranks with the smallest document of each, by range of ranks.
+    """A block's distinct ranks, by range, with the smallest document and the number of places of each.
 
     ``documents`` ascend.
     """
-    own, first = np.unique(ranks, return_index=True)
+    own, first, counts = np.unique(ranks, return_index=True, return_counts=True)
     bucket = ((own >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int64)
     heads = np.flatnonzero(np.diff(bucket, prepend=-1))
     cuts = list(zip(heads.tolist(), [*heads[1:].tolist(), len(own)]))
@@ -158,14 +159,16 @@ def ask(ranks: np.ndarray, documents: np.ndarray, block: int, n_buckets: int) ->
         "bucket": pa.array(bucket[heads], pa.int64()),
         "block": pa.array([block] * len(cuts), pa.int64()),
         "ranks": pa.array([_planes(own[a:b]) for a, b in cuts], pa.binary()),
-        "documents": pa.array([_planes(documents[first[a:b]]) for a, b in cuts], pa.binary())})
+        "documents": pa.array([_planes(documents[first[a:b]]) for a, b in cuts], pa.binary()),
+        "counts": pa.array([_planes(counts[a:b]) for a, b in cuts], pa.binary())})
 
 
 def answer(questions: pa.Table) -> pa.Table:
-    """Two bits for each rank of each block: whether an earlier document of another
-    block holds it, and whether another block holds it at all."""
+    """For each rank of each block, whether an earlier document of another block holds it,
+    whether another block holds it at all, and its number of places in all blocks."""
     ranks = [_values(x.as_py(), np.uint64) for x in questions.column("ranks")]
-    documents = np.concatenate([_values(x.as_py(), np.int64) for x in questions.column("documents")])
+    documents, counts = (np.concatenate([_values(x.as_py(), np.int64) for x in questions.column(name)])
+                         for name in ("documents", "counts"))
     cuts = np.cumsum([len(x) for x in ranks])[:-1]
     every = np.concatenate(ranks)
     order = np.argsort(every, kind="stable")
@@ -178,13 +181,17 @@ def answer(questions: pa.Table) -> pa.Table:
     shared[order] = np.repeat(holders > 1, holders)
     bits = [pa.array([np.packbits(x).tobytes() for x in np.split(flags, cuts)], pa.binary())
             for flags in (earlier, shared)]
-    return pa.table([questions.column("block"), questions.column("bucket"), *bits],
-                    names=["block", "bucket", "earlier", "shared"])
+    totals = np.empty_like(counts)
+    totals[order] = np.repeat(np.add.reduceat(counts[order], heads), holders)
+    return pa.table([questions.column("block"), questions.column("bucket"), *bits,
+                     pa.array([_planes(x) for x in np.split(totals, cuts)], pa.binary())],
+                    names=["block", "bucket", "earlier", "shared", "totals"])
 
 
 def holders(ranks: np.ndarray, documents: np.ndarray, answers: pa.Table,
-            n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each rank of a block: whether an earlier document holds it, and whether any other does."""
+            n_buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each rank of a block: whether an earlier document holds it, whether any other
+    does, and at how many places it stands in all documents."""
     own, first, place = np.unique(ranks, return_index=True, return_inverse=True)
     bucket = (own >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)
     _, sizes = np.unique(bucket, return_counts=True)
@@ -194,7 +201,8 @@ def holders(ranks: np.ndarray, documents: np.ndarray, answers: pa.Table,
         for x, n in zip(answers.column(name), sizes.tolist())]).astype(bool) for name in ("earlier", "shared"))
     later = documents > documents[first][place]
     shared[place[later]] = True
-    return earlier[place] | later, shared[place]
+    totals = np.concatenate([np.zeros(0, np.int64)] + [_values(x.as_py(), np.int64) for x in answers.column("totals")])
+    return earlier[place] | later, shared[place], totals[place]
 
 
 def _first_round(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -204,9 +212,13 @@ def _first_round(block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _settled(block: Block, answers: pa.Table, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Anchors whose whole stretch repeats, and anchors whose strings are still open."""
-    earlier, shared = holders(*_first_round(block), answers, n_buckets)
-    return np.flatnonzero(earlier[1::2]), np.flatnonzero(shared[::2] & ~earlier[1::2])
+    """Anchors whose whole stretch repeats, and anchors whose strings are still open.
+
+    If a prefix stands nowhere else than in equal stretches, those settle all its strings.
+    """
+    earlier, shared, totals = holders(*_first_round(block), answers, n_buckets)
+    differs = totals[::2] != totals[1::2]
+    return np.flatnonzero(earlier[1::2]), np.flatnonzero(shared[::2] & differs & ~earlier[1::2])
 
 
 def spans(starts: np.ndarray, ends: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -275,7 +287,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         full = pc.equal(answers.column("round"), 2)
         repeated, still_open = _settled(block, answers.filter(pc.invert(full)), n_buckets)
         starts, doc = block.open_strings(still_open)
-        known, _ = holders(block.string_ranks(starts), block.ids[doc], answers.filter(full), n_buckets)
+        known, _, _ = holders(block.string_ranks(starts), block.ids[doc], answers.filter(full), n_buckets)
         return _kept(block, *spans(np.append(block.first[repeated], starts[known]),
                                    np.append(block.last[repeated], starts[known]) + length,
                                    np.append(block.doc[repeated], doc[known])))
