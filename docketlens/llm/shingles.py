@@ -5,7 +5,7 @@ vertical tab, form feed, carriage return) after lower-casing A-Z.  A shingle
 is k consecutive words; a text with fewer words has its whole word sequence as
 its only shingle, and a text without words has none.
 
-Texts are hashed in blocks of a few megabytes, so memory does not grow with
+Texts are hashed in blocks of bounded size, so memory does not grow with
 the size of an Arrow batch; a longer text is cut between words and its word
 hashes are joined again before shingles are formed.
 """
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 18
 _U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15 | 1
 _WORD_FACTORS = np.random.default_rng(7).integers(1, 1 << 63, 16, dtype=np.uint64) * _U64(2) + _U64(1)
