@@ -90,7 +90,7 @@ def test_benchmark_leaks(spark):
     docs = table(spark, texts)
     got = {(r.doc_id, r.item_id): (r.similarity, r.first_word) for r in benchmark_leaks(docs, benchmark).collect()}
     assert got == {(3, 3): (1.0, 50), (4, 0): (1.0, 0), (4, 7): (1.0, 30), (6, 8): (1.0, 0)}
-    assert sorted(r.doc_id for r in drop_contaminated(docs, benchmark).collect()) == [0, 1, 2, 5, 6]
+    assert sorted(r.doc_id for r in drop_contaminated(docs, benchmark).collect()) == [0, 1, 2, 5]
 
 
 def test_benchmark_leaks_at_the_similarity_limit(spark):
