@@ -36,7 +36,7 @@ CUT = regex.compile(r"(?<=\S) ")
 CUT_CHARS = 1 << 20
 # Elsewhere every space stands between two non-spaces, and starts a word.
 IRREGULAR = re.compile(r"\s | (?:\s|$)")
-OUT_BYTES = 1 << 24
+OUT_BYTES = 1 << 22
 NEVER = 1 << 60
 
 
@@ -89,6 +89,12 @@ class TokenAutomaton:
             lambda piece: b"".join(map(self.word_ids.__getitem__, WORDS.findall(" " + piece))))
         self.splitter = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
 
+    def forget(self) -> None:
+        """Drop what was worked out for the texts so far, which a waiting worker would hold on to."""
+        self.word_ids.clear()
+        self.piece_ids.clear()
+        self.arcs.clear()
+
     def _spell(self, token: int) -> None:
         """Add a token's bytes to the spelling table, whose entries hold [token, next bytes]."""
         step = self.spelling
@@ -255,6 +261,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str | None = None, id_column:
                         arrays + [pa.array(texts, pa.string())] * decode,
                         names=["id", "n_tokens", "token_ids", "decoded_text"][:3 + decode])
                     ids, texts, size, first = [], [], 0, i + 1
+        automaton.forget()
 
     rows = docs.select(docs[id_column].alias("id"), docs[text_column].cast("string").alias("text"))
     return rows.mapInArrow(run, columns).withColumnRenamed("id", id_column)
