@@ -29,6 +29,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from .shingles import release_memory
+
 WORDS = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # A word always starts at a space that follows a non-space, so long texts are cut there.
@@ -94,6 +96,7 @@ class TokenAutomaton:
         self.word_ids.clear()
         self.piece_ids.clear()
         self.arcs.clear()
+        release_memory()
 
     def _spell(self, token: int) -> None:
         """Add a token's bytes to the spelling table, whose entries hold [token, next bytes]."""

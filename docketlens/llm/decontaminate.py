@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 
 from ..session import fresh_dir
 from .filters import without_ids
-from .shingles import mix, shingle_hashes, text_buffer, word_hashes
+from .shingles import mix, release_memory, shingle_hashes, text_buffer, word_hashes
 
 PUNCTUATION = string.punctuation.encode()
 BLOCKS = 8
@@ -201,6 +201,7 @@ def _search(group: list[tuple[int, str]], shingle_words: int, percent: int, sche
                                     width + shingle_words - 1))
             columns = list(zip(*out)) or [()] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+        release_memory()
 
     return run
 

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from ..operators.components import connected_components
 from ..session import stored
 from .filters import flag_possible, key_filter, without_ids
-from .shingles import mix, shingle_sets
+from .shingles import mix, release_memory, shingle_sets
 
 BANDS = 25
 ROWS = 5
@@ -88,6 +88,7 @@ def _sign_texts(shingle_words: int):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(pa.int64()), pa.array(sizes, pa.int64()),
                  pa.array(nodes, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], schema=schema)
+        release_memory()
 
     return run
 
@@ -108,6 +109,7 @@ def _sets_of(shingle_words: int):
                     digests, sets, size = [], [], 0
             yield pa.RecordBatch.from_arrays(
                 [pa.array(digests, pa.binary()), pa.array(sets, pa.binary())], schema=schema)
+        release_memory()
 
     return run
 

@@ -23,6 +23,12 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _WORD_FACTORS = np.random.default_rng(7).integers(1, 1 << 63, 16, dtype=np.uint64) * _U64(2) + _U64(1)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, which a waiting worker would hold on to."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A one-to-one scramble of 64-bit values (the splitmix64 finaliser)."""
     x = (x ^ (x >> _U64(30))) * _U64(0xBF58476D1CE4E5B9)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .decontaminate import PUNCTUATION
-from .shingles import text_buffer, word_hashes
+from .shingles import release_memory, text_buffer, word_hashes
 
 SLOTS = 1 << 20
 STEM_BYTES = 4
@@ -167,5 +167,6 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text_column: str = "text",
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in texts:
             yield pa.array([model.score(present) for present in word_slots(column)], pa.float64())
+        release_memory()
 
     return docs.where(score(docs[text_column].cast("string")) < threshold)
