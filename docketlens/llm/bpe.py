@@ -7,7 +7,7 @@ for v no longer follows that u.  A state is therefore named by the last token
 read, and whether an arc for token y leaves the state of token x depends only
 on the rules that meet where x and y touch.  Writing out all arcs of 50,000
 states would take billions of entries, so an arc between two states is worked
-out from its gadgets when first needed and kept in a table.
+out from its gadgets when first needed and kept in a table, which starts anew when it is large.
 
 A word is encoded by moving over its bytes through a table of token spellings
 and taking the arcs that exist; every prefix of a word has exactly one path.
@@ -40,6 +40,7 @@ CUT_CHARS = 1 << 20
 IRREGULAR = re.compile(r"\s | (?:\s|$)")
 OUT_BYTES = 1 << 22
 NEVER = 1 << 60
+KEPT_ARCS = 1 << 18
 
 
 def default_tokenizer() -> str:
@@ -185,6 +186,8 @@ class TokenAutomaton:
     def _encode_plain(self, text: str) -> bytes:
         lookup, out, at = self.word_ids.__getitem__, [], 0
         while at < len(text):
+            if len(self.arcs) > KEPT_ARCS:
+                self.arcs.clear()
             cut = CUT.search(text, at + CUT_CHARS) if len(text) - at > CUT_CHARS else None
             end = cut.start() if cut else len(text)
             part = text[at:end]
@@ -206,7 +209,7 @@ class TokenAutomaton:
 class _Recent(dict):
     """Results for short strings seen lately; emptied when it holds many."""
 
-    LIMIT = 400_000
+    LIMIT = 100_000
     LONGEST = 64
 
     def __init__(self, encode: Callable[[str], bytes]):
