@@ -11,9 +11,9 @@ checkpoint folder ends with the same stored result as one uninterrupted run.
   changed keys into a versioned snapshot table (``streaming.store``);
 * de-duplication is a streaming ``dropDuplicates`` appending to a file sink;
 * the county lookup is a stream-static join against the case table;
-* extract conversion stores raw lines per batch and resolves each data line
-  in the batch where both it and its file's header are known, so a header
-  that arrives after its lines is handled without any per-file state.
+* extract conversion keeps the headers seen so far and splits each data line in
+  the batch where both it and its file's header are known; only lines that come
+  before their header are kept as text.
 
 No job drops late rows: none uses a watermark.  Large state belongs in the
 RocksDB state store provider (``spark.sql.streaming.stateStore.providerClass``).
@@ -130,48 +130,56 @@ def stream_sentence_dedupe(sentences: DataFrame, root: str, checkpoint: str,
 # ---------------------------------------------------------------- extracts
 
 
+LINE_SCHEMA = "file_name string, line_no bigint, line string, batch_id int"
+HEADER_SCHEMA = "file_name string, header array<string>, batch_id int"
+
+
+def _column_order(heads: DataFrame) -> list[str]:
+    """The distinct column names of all headers, in order of appearance."""
+    places = heads.select("file_name", F.posexplode("header").alias("place", "name"))
+    seen = places.groupBy("name").agg(F.min(F.struct("file_name", "place")).alias("seen"))
+    return [r["name"] for r in seen.orderBy("seen").collect()]
+
+
 def _resolve_extract_batch(root: str) -> Callable[[DataFrame, int], None]:
+    """Store a batch's lines by what is known of their file.
+
+    Headers are kept apart, so that lines with a known header are split at once and
+    leave no raw text behind.  Only lines that came before their header wait as text,
+    until the batch that brings it.  Each folder belongs to one batch, which
+    overwrites it when it is run again after a stop.
+    """
     base = root.rstrip("/")
 
+    def write(rows: DataFrame, table: str, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{base}/{table}/batch_id={batch_id}")
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.select("file_name", "line_no", "line").write.mode("overwrite") \
-            .parquet(f"{base}/lines/batch_id={batch_id}")
-        lines = spark.read.parquet(f"{base}/lines").where(F.col("batch_id") <= batch_id)
-        heads = (lines.where(F.col("line_no") == 1)
-                 .groupBy("file_name")
-                 .agg(F.min("batch_id").alias("header_batch"), F.first("line").alias("header_line"))
-                 .select("file_name", "header_batch", 
-                         unique_names(F.split("header_line", r"\|", -1)).alias("header")))
-        # A line is resolved in the batch where both it and its header are
-        # present: this batch's lines with a known header, plus earlier lines
-        # of files whose header arrived in this batch (a pruned, filtered scan).
-        late_files = [r["file_name"] for r in heads.where(F.col("header_batch") == batch_id)
-                      .select("file_name").collect()]
-        data = lines.where((F.col("line_no") > 1) & (F.col("batch_id") == batch_id))
-        if late_files:
-            data = data.unionByName(lines.where((F.col("line_no") > 1) & (F.col("batch_id") < batch_id)
-                                                & F.col("file_name").isin(late_files)))
-        ready = (data.join(heads, "file_name")
-                 .where(F.greatest("batch_id", "header_batch") == batch_id))
+        lines = batch.select("file_name", F.col("line_no").cast("long").alias("line_no"), "line").persist()
+        first = lines.where("line_no = 1").groupBy("file_name").agg(F.min("line").alias("line"))
+        write(first.select("file_name", unique_names(F.split("line", r"\|", -1)).alias("header")), "headers", batch_id)
+        heads = (spark.read.schema(HEADER_SCHEMA).parquet(f"{base}/headers").where(F.col("batch_id") <= batch_id)
+                 .groupBy("file_name").agg(F.min(F.struct("batch_id", "header")).alias("first"))
+                 .select("file_name", "first.header", F.col("first.batch_id").alias("since")))
+        data = lines.where("line_no > 1")
+        write(data.join(heads, "file_name", "left_anti"), "waiting", batch_id)
+        waiting = (spark.read.schema(LINE_SCHEMA).parquet(f"{base}/waiting")
+                   .where(F.col("batch_id") < batch_id).drop("batch_id"))
+        ready = data.join(heads, "file_name").unionByName(
+            waiting.join(heads.where(F.col("since") == batch_id), "file_name"))
         raw = split_fields(F.col("line"))
-        ready = ready.select("file_name", "line_no", "line", "header",
-                             F.transform(raw, unquote).alias("fields"),
+        ready = ready.select("file_name", "line_no", "line", "header", F.transform(raw, unquote).alias("fields"),
                              (F.size(raw) == F.size("header")).alias("good"))
-        ready.where(~F.col("good")).select("file_name", "line_no", "line") \
-            .write.mode("overwrite").parquet(f"{base}/quarantine/batch_id={batch_id}")
+        write(ready.where(~F.col("good")).select("file_name", "line_no", "line"), "quarantine", batch_id)
         row = F.map_from_arrays("header", "fields")
         good = ready.where(F.col("good")).select("file_name", "line_no", row.alias("row"))
-        names = []
-        for r in heads.orderBy("file_name").select("header").collect():
-            names += [n for n in r["header"] if n not in names]
-        kept = [n for n in names if n not in ("DefendantName",)]
         cols = [F.col("row")[n].alias(n) if n != "DefendantDOB"
                 else F.trunc(F.try_to_date(F.col("row")[n], "yyyy-MM-dd"), "month").alias(n)
-                for n in kept]
+                for n in _column_order(heads) if n != "DefendantName"]
         ident = defendant_id(F.col("row")["DefendantName"], F.col("row")["DefendantDOB"])
-        good.select("file_name", "line_no", *cols, ident.alias("DefendantID")) \
-            .write.mode("overwrite").parquet(f"{base}/cases/batch_id={batch_id}")
+        write(good.select("file_name", "line_no", *cols, ident.alias("DefendantID")), "cases", batch_id)
+        lines.unpersist()
     return apply
 
 
@@ -191,10 +199,9 @@ def stream_extract_cases(lines: DataFrame, root: str, checkpoint: str,
 def extract_case_summary(spark: SparkSession, root: str) -> DataFrame:
     base = root.rstrip("/")
     schema = "file_name string, n_good bigint, n_rejected bigint, n_defendants bigint"
-    if not child_dirs(spark, f"{base}/lines"):
+    if not child_dirs(spark, f"{base}/headers"):
         return literal_frame(spark, [], schema)
-    files = (spark.read.parquet(f"{base}/lines").where(F.col("line_no") == 1)
-             .select("file_name").distinct())
+    files = spark.read.schema(HEADER_SCHEMA).parquet(f"{base}/headers").select("file_name").distinct()
     good = (spark.read.parquet(f"{base}/cases")
             .groupBy("file_name").agg(F.count(F.lit(1)).alias("n_good"),
                                       F.countDistinct("DefendantID").alias("n_defendants"))) \

@@ -124,6 +124,32 @@ def test_extract_cases_restart_any_order(spark, request, which, scratch_dir):
         brute_extract_summary(spark, folder)
 
 
+def test_extract_lines_with_a_header_leave_no_names(spark, scratch_dir):
+    def stored_text(table):
+        rows = spark.read.parquet(os.path.join(root, table)).collect()
+        return " ".join(map(str, rows))
+
+    live, root, ck = (os.path.join(scratch_dir, name) for name in ("live", "root", "ck"))
+    schema = "file_name string, line_no int, line string"
+    # Made-up defendants; the second header repeats a name and comes after its line.
+    batches = [[("CaseData_1.txt", 1, "DefendantName|DefendantDOB|County"), ("CaseData_1.txt", 2, "Doe, Jan|1980-02-03|X"),
+                ("CaseData_1.txt", 3, "Roe|1980-02-03"), ("CaseData_2.txt", 2, "Y|Poe, Jo|1990-05-06|Z")],
+               [("CaseData_2.txt", 1, "County|DefendantName|DefendantDOB|County")]]
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(live)
+        found = sj.stream_extract_cases(stream_of(spark, live, spark.read.parquet(live).schema), root, ck)
+    assert sorted(map(tuple, found.collect())) == [("CaseData_1.txt", 1, 1, 1), ("CaseData_2.txt", 1, 0, 1)]
+    assert sorted(os.listdir(root)) == ["cases", "headers", "quarantine", "waiting"]
+    for table in ("cases", "headers", "quarantine", "waiting"):
+        assert "Doe" not in stored_text(table) and "Poe" not in stored_text(table) or table == "waiting"
+    assert "Doe" not in stored_text("waiting")
+
+    # The last batch is run again, as after a stop before its progress was saved.
+    batch = spark.createDataFrame(batches[1], schema)
+    sj._resolve_extract_batch(root)(batch, 1)
+    assert sorted(map(tuple, sj.extract_case_summary(spark, root).collect())) == sorted(map(tuple, found.collect()))
+
+
 def test_entry_jobs_run_on_tables(spark, sf0001):
     assert sj.stream_judge_counts_at(spark, sf0001).count() > 0
     assert normalized(sj.stream_sentence_dedupe_at(spark, sf0001).collect()) == normalized(
