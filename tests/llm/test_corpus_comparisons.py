@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from docketlens.llm import repeated_passages
 from docketlens.llm.alignment import align_tokens, default_pieces
 from docketlens.llm.bpe import byte_letters, default_tokenizer
+from docketlens.llm.queries import credentials_at
 from docketlens.llm.ranked_search import rank_documents
 from docketlens.llm.repeated_passages import remove_repeats
 
@@ -168,3 +169,44 @@ def test_alignment_equals_whole_texts(spark):
     rows, docs = as_table(spark, invented_texts(7, 40) + odd + odd[:4])
     columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
     assert sorted(map(tuple, align_tokens(docs).select(columns).collect())) == plain_alignment(rows)
+
+
+# What each kind looks like, and the fewest characters of its last group.
+CREDENTIALS = {
+    "assign": (r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A, 6),
+    "access": (r"(AKIA[A-Z0-9]+)", 0, 20),
+    "hex": (r"([0-9a-f]+)", 0, 24),
+    "key": (r"(?<![A-Za-z0-9+/])([A-Za-z0-9+/]{40})(?![A-Za-z0-9+/=])", 0, 40),
+    "address": (r"(https?://[A-Za-z0-9.-]+(?::[0-9]+)?)", 0, 10),
+}
+
+
+def plain_credentials(text: str) -> tuple[list[tuple], list[tuple]]:
+    """(strong, all reported) spans as (start, rank, kind, end), each weak one compared with all others."""
+    spans = [(m.start(), rank, kind, m.end()) for rank, (kind, (pattern, flags, fewest)) in enumerate(CREDENTIALS.items())
+             for m in re.finditer(pattern, text, flags) if len(m.group(m.lastindex)) >= fewest]
+    partners = {"key": {"access", "address"}, "address": {"access", "key", "assign"}}
+    reported = [s for s in spans if s[2] not in partners or any(
+        other[2] in partners[s[2]] and abs(other[0] - s[0]) <= 200 for other in spans)]
+    return sorted(s for s in spans if s[2] not in partners), sorted(reported)
+
+
+def test_credentials_equal_a_plain_search(spark, scratch_dir):
+    # Made-up credentials, and near misses of them.
+    parts = ["password = hunter22", "API_KEY:'abc'", "apikey=\"a.b-c/d+e\"", "to\u212aen=abcdef", "Secret\t= abcdef",
+             "AKIA" + "A1" * 8, "AKIAAKIA" + "Z" * 11, "0a" * 12, "0a" * 11 + "g", "k/" * 20, "k" * 41, "k" * 40 + "=",
+             "https://db.example.com:5432", "http://x", "token=token=abcdef", "\U0001f511", "plain words", "\n", "x" * 90]
+    pick = random.Random(5)
+    texts = [pick.choice(["", " "]).join(pick.choice(parts) + pick.choice(["", " "]) for _ in range(pick.randint(0, 12)))
+             for _ in range(400)] + [None, "", "w " * 200_000 + parts[0] + " " * 150 + parts[12]]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    table.write.parquet(f"{scratch_dir}/documents.parquet")
+    found = {r.doc_id: r for r in credentials_at(spark, scratch_dir).collect()}
+    assert len(found) == len(texts)
+    for doc_id, text in enumerate(texts):
+        strong, reported = plain_credentials(text or "")
+        row, kinds = found[doc_id], Counter(kind for _, _, kind, _ in strong)
+        listed = [",".join(f"{kind}:{start}:{end}" for start, _, kind, end in spans) for spans in (strong, reported)]
+        assert (row.n_assign, row.n_access, row.n_hex) == (kinds["assign"], kinds["access"], kinds["hex"])
+        assert row.base_sha256 == hashlib.sha256(listed[0].encode()).hexdigest()
+        assert row.spans == listed[1]
