@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.render import value_text
+from ..functions.render import is_floating, plain_text, without_exponent
 from .literal import quote_name, sql_literal
 
 
@@ -29,10 +29,12 @@ def to_field_values(df: DataFrame, id_cols: Sequence[str] = (),
         pairs = ", ".join(f"{sql_literal(f.name)}, CAST({quote_name(f.name)} AS STRING)" for f in fields)
         stack = f"stack({len(fields)}, {pairs}) AS ({quote_name(field_col)}, {quote_name(value_col)})"
         return df.selectExpr(*[quote_name(i) for i in ids], stack)
-    entries = F.array(*[F.struct(F.lit(f.name).alias("f"),
-                                 value_text(F.col(f.name), f.dataType).alias("v")) for f in fields])
-    return (df.select(*ids, F.explode(entries).alias("_fv"))
-            .select(*ids, F.col("_fv.f").alias(field_col), F.col("_fv.v").alias(value_col)))
+    # Exponents are written out after unpivoting: once for all columns, which keeps the compiled code small.
+    cells = [part for f in fields for part in (
+        F.lit(f.name), plain_text(F.col(f.name), f.dataType), F.lit(is_floating(f.dataType)))]
+    value = F.when(F.col("_floating"), without_exponent(F.col("_text"))).otherwise(F.col("_text"))
+    return (df.select(*ids, F.stack(F.lit(len(fields)), *cells).alias("_field", "_text", "_floating"))
+            .select(*ids, F.col("_field").alias(field_col), value.alias(value_col)))
 
 
 def top_k(df: DataFrame, column: str, k: int = 6) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, normalized
 from docketlens.plans import profiling as pr
@@ -70,6 +71,22 @@ def test_docket_trace_renders_values(spark, sf001):
             assert len(r.value) == 10
 
 
+def test_docket_trace_of_many_amounts_is_compiled(spark):
+    names = [f"amount_{i}" for i in range(12)]
+    fees = spark.range(1).select(F.lit("D1").alias("docket_number"), *[
+        (F.col("id") + F.lit(10.0 ** (i - 4))).alias(n) for i, n in enumerate(names)], F.lit("1E7").alias("code"))
+    option = "spark.sql.codegen.fallback"
+    before = spark.conf.get(option)
+    spark.conf.set(option, "false")
+    try:
+        got = {r.field: r.value for r in pr.docket_trace({"fees": fees}, "D1").collect()}
+    finally:
+        spark.conf.set(option, before)
+    texts = ["0.0001", "0.001", "0.01", "0.1", "1.0", "10.0", "100.0", "1000.0", "10000.0", "100000.0",
+             "1000000.0", "10000000.0"]
+    assert got == {"docket_number": "D1", **dict(zip(names, texts)), "code": "1E7"}
+
+
 def test_docket_trace_without_a_matching_table_is_empty(spark):
     got = pr.docket_trace({"cases": spark.createDataFrame([("D1",)], "docket_number string")}, "D1", "^none$")
     assert got.columns == ["table_name", "field", "value"]
