@@ -4,8 +4,8 @@ The rank of a string names its content: the rank of 2n bytes at a position comes
 from the pair of ranks of n bytes at that position and n bytes further on.  A rank
 is a 64-bit fingerprint, so equal strings have equal ranks in every document
 without a common sort order; two different strings share one with a chance of
-about 5e-20.  Spark sorts pairs of rank and document in two rounds of growing
-length, and what the first round settles takes no part in the second:
+about 5e-20.  Spark sorts pairs of rank and document in three rounds of growing
+length, and what one round settles takes no part in the next:
 
 1. 16 bytes.  Every 50-byte string holds an anchor: the place whose 16-byte rank
    is smallest in it.  Only anchors are ranked, about one position in 17, since
@@ -13,7 +13,12 @@ length, and what the first round settles takes no part in the second:
    anchor, the strings around it are unique.  The whole stretch of an anchor's
    strings is ranked too: if an earlier document holds that, all of them repeat, and
    if the 16 bytes stand in no other stretch, the first document's are all new.
-2. 50 bytes.  Each string that is still open is ranked at its full length.
+2. 33 bytes.  Every string of an anchor holds the next 17 bytes on its left or on
+   its right.  These two sides are ranked for the anchors that are still open; if no
+   other document holds a side, the strings around it are unique.  Short strings
+   come back by chance more often the larger the corpus is, and this keeps the last
+   round to strings that share more than that.
+3. 50 bytes.  Each string that is still open is ranked at its full length.
 
 Documents are dealt into blocks of bounded size.  A block sends each rank once,
 with its smallest document, so a passage that a third of all documents share
@@ -65,8 +70,8 @@ def rank_at(ranks: np.ndarray, starts: np.ndarray, size: int, length: int) -> np
 class Block:
     """Texts of one block, one after another in the order of their documents.
 
-    ``first`` and ``last`` are the starts of the first and last string of each
-    anchor, ``prefix`` and ``stretch`` the ranks of its short prefix and of all
+    ``at`` is the place of each anchor, ``first`` and ``last`` are the starts of its
+    first and last string, ``prefix`` and ``stretch`` the ranks of its short prefix and of all
     its strings together, and ``doc`` the place of its document.
     """
 
@@ -78,12 +83,13 @@ class Block:
         self.texts = [texts[i] or b"" for i in self.order.tolist()]
         self.length = length
         self.short = max(length // 3, 1)
+        self.side = (length - self.short) // 2
         self.ends = np.cumsum([len(text) for text in self.texts])
         self.data = np.frombuffer(b"".join(self.texts) + bytes(2 * length), np.uint8)
         parts = [self._anchors(start) for start in range(0, int(self.ends[-1]), CHUNK)]
-        self.first, self.last, self.prefix, self.stretch = (
+        self.at, self.first, self.last, self.prefix, self.stretch = (
             np.concatenate(column) for column in zip(*parts)) if parts else (
-            np.zeros(0, kind) for kind in (np.int64, np.int64, np.uint64, np.uint64))
+            np.zeros(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
         self.doc = np.searchsorted(self.ends, self.first, side="right")
 
     def _ranks(self, start: int, stop: int) -> np.ndarray:
@@ -116,23 +122,38 @@ class Block:
         first, last = whole[heads], whole[np.append(heads[1:], len(whole)) - 1] if len(heads) else whole
         ends = [rank_at(ranks, at, self.short, self.length) for at in (first, last)]
         stretch = mix(ends[0] * np.uint64(ODD) + ends[1]) + (last - first + 1).astype(np.uint64)
-        return first + start, last + start, ranks[anchors[heads]], mix(stretch)
+        at = anchors[heads]
+        return at + start, first + start, last + start, ranks[at], mix(stretch)
 
-    def open_strings(self, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and place of the document of every string of the given anchors."""
+    def sides(self, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sides of the given anchors that some string holds: which ones, and their starts, ascending.
+
+        Side i lies to the left of anchor i, and side n + i to its right, for n anchors.
+        """
+        left = self.at[anchors] - self.side
+        starts = np.concatenate((left, self.at[anchors]))
+        held = np.flatnonzero(np.concatenate((self.first[anchors] <= left, self.last[anchors] > left)))
+        held = held[np.argsort(starts[held], kind="stable")]
+        return held, starts[held]
+
+    def open_strings(self, anchors: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and place of the document of every string that holds a shared side of the given anchors."""
         sizes = self.last[anchors] - self.first[anchors] + 1
         ends = np.cumsum(sizes)
         starts = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.first[anchors] - ends + sizes, sizes)
-        return starts, np.repeat(self.doc[anchors], sizes)
+        owner = np.repeat(np.arange(len(anchors)), sizes)
+        right = starts > self.at[anchors][owner] - self.side
+        still_open = shared[owner + right * len(anchors)]
+        return starts[still_open], self.doc[anchors[owner[still_open]]]
 
-    def string_ranks(self, starts: np.ndarray) -> np.ndarray:
-        """Ranks of the full-length strings at ascending starts."""
+    def string_ranks(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """Ranks of strings of up to the full length at ascending starts."""
         out, at = [], 0
         while at < len(starts):
             low = int(starts[at])
             end = int(np.searchsorted(starts, low + CHUNK))
-            ranks = self._ranks(low, int(starts[end - 1]) + self.length)
-            out.append(rank_at(ranks, starts[at:end] - low, self.short, self.length))
+            ranks = self._ranks(low, int(starts[end - 1]) + length)
+            out.append(rank_at(ranks, starts[at:end] - low, self.short, length))
             at = end
         return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
@@ -221,6 +242,26 @@ def _settled(block: Block, answers: pa.Table, n_buckets: int) -> tuple[np.ndarra
     return np.flatnonzero(earlier[1::2]), np.flatnonzero(shared[::2] & differs & ~earlier[1::2])
 
 
+def _second_round(block: Block, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranks of the sides of open anchors, in the order of their documents."""
+    held, starts = block.sides(anchors)
+    return (block.string_ranks(starts, block.short + block.side),
+            block.ids[block.doc[anchors[held % max(len(anchors), 1)]]])
+
+
+def _open_strings(block: Block, anchors: np.ndarray, answers: pa.Table,
+                  n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and place of the document of every string that the first two rounds leave open."""
+    _, known, _ = holders(*_second_round(block, anchors), answers, n_buckets)
+    shared = np.zeros(2 * len(anchors), bool)
+    shared[block.sides(anchors)[0]] = known
+    return block.open_strings(anchors, shared)
+
+
+def _of_round(answers: pa.Table, number: int) -> pa.Table:
+    return answers.filter(pc.equal(answers.column("round"), number))
+
+
 def spans(starts: np.ndarray, ends: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, ...]:
     """Overlapping and touching stretches of one document joined: starts, ends, documents."""
     order = np.argsort(starts, kind="stable")
@@ -277,24 +318,31 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     def short_ranks(table: pa.Table) -> pa.Table:
         return ask(*_first_round(Block(table, length)), table.column("block")[0].as_py(), n_buckets)
 
+    def side_ranks(table: pa.Table, answers: pa.Table) -> pa.Table:
+        block = Block(table, length)
+        anchors = _settled(block, _of_round(answers, 1), n_buckets)[1]
+        return ask(*_second_round(block, anchors), table.column("block")[0].as_py(), n_buckets)
+
     def full_ranks(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(table, length)
-        starts, doc = block.open_strings(_settled(block, answers, n_buckets)[1])
-        return ask(block.string_ranks(starts), block.ids[doc], table.column("block")[0].as_py(), n_buckets)
+        anchors = _settled(block, _of_round(answers, 1), n_buckets)[1]
+        starts, doc = _open_strings(block, anchors, _of_round(answers, 2), n_buckets)
+        return ask(block.string_ranks(starts, length), block.ids[doc], table.column("block")[0].as_py(), n_buckets)
 
     def removed(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(table, length)
-        full = pc.equal(answers.column("round"), 2)
-        repeated, still_open = _settled(block, answers.filter(pc.invert(full)), n_buckets)
-        starts, doc = block.open_strings(still_open)
-        known, _, _ = holders(block.string_ranks(starts), block.ids[doc], answers.filter(full), n_buckets)
+        repeated, anchors = _settled(block, _of_round(answers, 1), n_buckets)
+        starts, doc = _open_strings(block, anchors, _of_round(answers, 2), n_buckets)
+        known, _, _ = holders(block.string_ranks(starts, length), block.ids[doc], _of_round(answers, 3), n_buckets)
         return _kept(block, *spans(np.append(block.first[repeated], starts[known]),
                                    np.append(block.last[repeated], starts[known]) + length,
                                    np.append(block.doc[repeated], doc[known])))
 
-    first = compared(texts.groupBy("block").applyInArrow(short_ranks, QUESTION), "short-ranks")
-    second = compared(with_answers(first, full_ranks, QUESTION), "full-ranks")
-    answers = first.withColumn("round", F.lit(1)).unionByName(second.withColumn("round", F.lit(2)))
+    answers = compared(texts.groupBy("block").applyInArrow(short_ranks, QUESTION), "short-ranks").withColumn(
+        "round", F.lit(1))
+    for number, run, label in ((2, side_ranks, "side-ranks"), (3, full_ranks, "full-ranks")):
+        answers = answers.unionByName(
+            compared(with_answers(answers, run, QUESTION), label).withColumn("round", F.lit(number)))
     result = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     no_id = rows.where("doc_id is null").select(
         "doc_id", F.length("text").cast("long").alias("n_bytes"),

@@ -8,6 +8,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from docketlens.llm.alignment import align_tokens, default_pieces
 from docketlens.llm.bpe import byte_letters, default_tokenizer
 from docketlens.llm.queries import credentials_at
 from docketlens.llm.ranked_search import rank_documents
-from docketlens.llm.repeated_passages import remove_repeats
+from docketlens.llm.repeated_passages import Block, answer, ask, remove_repeats
 
 WORDS = ["alpha", "be", "gamma", "delta", "café", "the", "of", "THE", " ", "-----", "\n", "x_1", "naïve", "東京"]
 
@@ -86,6 +88,28 @@ def test_repeated_passages_in_long_texts_and_rows_without_id(spark):
         (len(long), [], len(long))]
 
 
+def test_strings_that_share_only_short_parts_stay_out_of_the_last_round():
+    rng = np.random.default_rng(5)
+
+    def letters(n: int) -> bytes:
+        return rng.integers(97, 123, n, np.uint8).tobytes()
+
+    common = letters(24)
+    texts = [letters(60) + common + letters(60) for _ in range(40)]
+    block = Block(pa.table({"doc_id": list(range(40)), "text": texts}), 50)
+    n_buckets, number = 1, 0
+
+    def answers(ranks: np.ndarray, documents: np.ndarray) -> pa.Table:
+        return answer(ask(ranks, documents, number, n_buckets))
+
+    first = answers(*repeated_passages._first_round(block))
+    anchors = repeated_passages._settled(block, first, n_buckets)[1]
+    assert len(anchors) >= 40
+    second = answers(*repeated_passages._second_round(block, anchors))
+    starts, _ = repeated_passages._open_strings(block, anchors, second, n_buckets)
+    assert len(starts) == 0
+
+
 @pytest.mark.parametrize("operator", [remove_repeats, align_tokens])
 def test_no_documents(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id long, text string")).count() == 0
