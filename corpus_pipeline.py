@@ -61,8 +61,8 @@ def benchmark_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 @in_small_batches
 def encoding_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The tokens of every document that is left."""
-    return encode_texts(docs)
+    """The tokens of every document that is left, and the text that they decode to."""
+    return encode_texts(docs, decode=True)
 
 
 STAGES = [

@@ -13,6 +13,7 @@ import pytest
 pytest.importorskip("tokenizers")
 
 from docketlens.llm import decontaminate, warc
+from corpus_pipeline import encoding_stage
 from docketlens.llm.bpe import encode_texts
 from docketlens.llm.credentials import find_credentials
 from docketlens.llm.decontaminate import benchmark_leaks, drop_contaminated
@@ -143,6 +144,13 @@ def test_encoding_matches_the_tokenizers_library(spark):
         assert got[i].n_tokens == len(ids) and got[i].decoded_text == (text or "")
 
 
+def test_pipeline_decodes_what_it_encodes(spark):
+    texts = ["Some plain text.", "  two  spaces\n", None, "日本語 12½"]
+    got = {r.doc_id: r for r in encoding_stage(spark, table(spark, texts), "").collect()}
+    assert [got[i].decoded_text for i in range(4)] == [text or "" for text in texts]
+    assert got[0].n_tokens > 0 and got[2].n_tokens == 0
+
+
 def test_length_histogram(spark):
     lengths = [0, 3, 3, 5, 1023, 1024, 2500, 2500, 9000]
     frame = spark.createDataFrame([(n,) for n in [*lengths, None]], "n_tokens long")
