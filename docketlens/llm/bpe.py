@@ -87,11 +87,18 @@ class TokenAutomaton:
                 self.parts[made] = (u, v, rank)
                 self._spell(made)
         self.longest = max(self.lengths.values())
-        self.word_ids = _Recent(lambda word: array("I", self.encode_word(word.encode())).tobytes())
-        self.piece_ids = _Recent(
-            lambda piece: b"".join(map(self.word_ids.__getitem__, WORDS.findall(" " + piece))))
+        self.word_ids = _Recent(self._word)
+        self.piece_ids = _Recent(self._piece)
         self.splitter = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
 
+    def _word(self, word: str) -> bytes:
+        return array("I", self.encode_word(word.encode())).tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        """Ids of what stands between two spaces, with the first of them; a single word is kept only here."""
+        words = WORDS.findall(" " + piece)
+        return self._word(words[0]) if len(words) == 1 else b"".join(map(self.word_ids.__getitem__, words))
+
     def forget(self) -> None:
         """Drop what was worked out for the texts so far, which a waiting worker would hold on to."""
         self.word_ids.clear()
@@ -202,28 +209,38 @@ class TokenAutomaton:
 
     def decode(self, ids: bytes) -> str:
         """The text that a sequence of token ids spells."""
-        labels = self.labels
-        return b"".join([labels[i] for i in np.frombuffer(ids, "<u4").tolist()]).decode("utf-8", "replace")
+        return b"".join(map(self.labels.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
 class _Recent(dict):
-    """Results for short strings seen lately; emptied when it holds many."""
+    """Results for short strings seen lately.
 
-    LIMIT = 100_000
+    When it is full, its entries become the older half, and those seen again move back.
+    """
+
+    LIMIT = 75_000
     LONGEST = 64
 
     def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
         self.encode = encode
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, key: str) -> bytes:
-        ids = self.encode(key)
+        ids = self.older.get(key)
+        if ids is None:
+            ids = self.encode(key)
         if len(key) <= self.LONGEST:
             if len(self) >= self.LIMIT:
-                self.clear()
+                self.older = dict(self)
+                super().clear()
             self[key] = ids
         return ids
 
+    def clear(self) -> None:
+        super().clear()
+        self.older = {}
+
 
 _LOADED: dict[str, TokenAutomaton] = {}
 

@@ -14,7 +14,7 @@ pytest.importorskip("tokenizers")
 
 from docketlens.llm import decontaminate, warc
 from corpus_pipeline import encoding_stage
-from docketlens.llm.bpe import encode_texts
+from docketlens.llm.bpe import _Recent, encode_texts
 from docketlens.llm.credentials import find_credentials
 from docketlens.llm.decontaminate import benchmark_leaks, drop_contaminated
 from docketlens.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
@@ -144,6 +144,16 @@ def test_encoding_matches_the_tokenizers_library(spark):
         assert got[i].n_tokens == len(ids) and got[i].decoded_text == (text or "")
 
 
+def test_words_seen_again_outlast_many_new_ones(monkeypatch):
+    monkeypatch.setattr(_Recent, "LIMIT", 10)
+    asked = []
+    recent = _Recent(lambda word: asked.append(word) or word.encode())
+    for i in range(200):
+        assert recent["often"] == b"often" and recent[f"new{i}"] == f"new{i}".encode()
+    assert asked.count("often") == 1
+    assert len(recent) + len(recent.older) <= 20
+
+
 def test_pipeline_decodes_what_it_encodes(spark):
     texts = ["Some plain text.", "  two  spaces\n", None, "日本語 12½"]
     got = {r.doc_id: r for r in encoding_stage(spark, table(spark, texts), "").collect()}
