@@ -12,12 +12,16 @@ of 5 coordinates share a bucket; at a similarity of 0.85 a pair misses every
 bucket with a chance of 4e-7.  Links are then confirmed on whole sets in two
 steps that avoid forming all pairs of a bucket:
 
-1. every member is compared with the member of the smallest id in its bucket,
-   which joins most of a large group into one component;
-2. in buckets that still span components, members outside the largest one are
-   compared with members of other components that share a rare shingle with
-   them.  Similar sets always do, while texts that merely hold the same long
-   passage share only its common shingles.
+1. every member is compared with the most typical member of its bucket, the one
+   whose own buckets are fullest, which joins most of a large group into one
+   component.  A text too far from it can be similar only to texts that share
+   much of what sets it apart, and those are few;
+2. members of buckets that still span components are compared with members of
+   other components that share a rare shingle with them.  Similar sets always
+   do, while texts that merely hold the same long passage share only its common
+   shingles.  Parity sketches then rule out most pairs that can't be similar
+   before they are formed: two sketches never differ in more bits than the sets
+   differ in shingles.
 
 A pair inside one component can't change the result, so it is never formed;
 no bucket is capped and no candidate across components is left out.
@@ -41,6 +45,7 @@ BANDS = 25
 ROWS = 5
 UNIVERSE = 1 << 20
 OUT_BYTES = 1 << 22
+SKETCH_WORDS = 16
 
 
 class CirculantSigner:
@@ -73,6 +78,13 @@ def set_digest(shingles: np.ndarray) -> bytes:
     return shingles.sum(dtype=np.uint64).tobytes() + again.sum(dtype=np.uint64).tobytes()
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit per slot: whether an odd number of the shingles fall into it."""
+    slots = (shingles >> np.uint64(32)) % np.uint64(64 * SKETCH_WORDS)
+    odd = np.bincount(slots.astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _sign_texts(shingle_words: int):
     schema = pa.schema([("id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()),
                         ("bands", pa.list_(pa.int64()))])
@@ -94,21 +106,27 @@ def _sign_texts(shingle_words: int):
 
 
 def _sets_of(shingle_words: int):
-    schema = pa.schema([("digest", pa.binary()), ("shingles", pa.binary())])
+    schema = pa.schema([("digest", pa.binary()), ("shingles", pa.binary()),
+                        ("sketch", pa.list_(pa.int64()))])
+
+    def arrays(digests: list, sets: list, sketches: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(column, field.type) for column, field in zip((digests, sets, sketches), schema)],
+            schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            digests, sets, size = [], [], 0
+            digests, sets, sketches, size = [], [], [], 0
             for shingles in shingle_sets(batch.column(0), shingle_words):
                 if len(shingles):
                     digests.append(set_digest(shingles))
                     sets.append(shingles.tobytes())
+                    sketches.append(parity_sketch(shingles))
                     size += len(sets[-1])
                 if size > OUT_BYTES:
-                    yield pa.RecordBatch.from_arrays([pa.array(digests), pa.array(sets)], schema=schema)
-                    digests, sets, size = [], [], 0
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(digests, pa.binary()), pa.array(sets, pa.binary())], schema=schema)
+                    yield arrays(digests, sets, sketches)
+                    digests, sets, sketches, size = [], [], [], 0
+            yield arrays(digests, sets, sketches)
         release_memory()
 
     return run
@@ -164,12 +182,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     classes = stored(signed.where("digest is not null").groupBy("digest").agg(
         F.min("id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
         .withColumn("node", F.monotonically_increasing_id()), "shingle-classes")
-    entries = classes.select("node", "first_id", "n", F.explode("bands").alias("bucket"))
-    pivots = stored(entries.groupBy("bucket").agg(
-        F.min(F.struct("first_id", "node", "n")).alias("pivot"), F.count("*").alias("size"))
-        .where("size > 1").select("bucket", F.col("pivot.node").alias("pivot"),
-                                  F.col("pivot.n").alias("pivot_n")), "buckets")
-    members = stored(entries.drop("first_id").join(pivots, "bucket"), "bucket-members")
+    entries = classes.select("node", "n", F.explode("bands").alias("bucket"))
+    shared = stored(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
+    members = stored(entries.join(shared, "bucket"), "bucket-members")
+    pivots = stored(_typical_members(members), "pivots")
     sets = _shingle_sets(rows, classes, members, shingle_words)
 
     def confirmed(pairs: DataFrame, label: str) -> DataFrame:
@@ -179,11 +195,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         return stored(both.select("node", "key", "a", "b").mapInArrow(
             _confirm(percent), "node long, key long"), label)
 
-    links = confirmed(members.where((F.col("node") != F.col("pivot")) & _possible(
+    links = confirmed(members.join(pivots, "bucket").where((F.col("node") != F.col("pivot")) & _possible(
         F.least("n", "pivot_n"), "n", "pivot_n", percent)).select("node", F.col("pivot").alias("key")),
         "links-to-pivots")
-    members = _open_buckets(members, _components(links))
-    links = links.unionByName(confirmed(_across(members, sets, percent), "links-across"))
+    still_open = _open_members(members, _components(links))
+    links = links.unionByName(confirmed(_across(still_open, sets, percent), "links-across"))
 
     labels = _components(links).join(classes.select("node", "first_id"), "node")
     first = labels.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -191,17 +207,26 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     return _label_rows(signed, classes, found).withColumnRenamed("id", id_column)
 
 
+def _typical_members(members: DataFrame) -> DataFrame:
+    """(bucket, pivot, pivot_n): the member of each bucket that shares buckets with most others."""
+    company = stored(members.groupBy("node").agg(F.sum("size").alias("company")), "company")
+    return members.join(company, "node").groupBy("bucket").agg(
+        F.max(F.struct("company", "node", "n")).alias("pivot")).select(
+        "bucket", F.col("pivot.node").alias("pivot"), F.col("pivot.n").alias("pivot_n"))
+
+
 def _shingle_sets(rows: DataFrame, classes: DataFrame, members: DataFrame,
                   shingle_words: int) -> DataFrame:
-    """(node, shingles) of classes that share a bucket, from the text of their first row."""
+    """(node, shingles, sketch) of classes that share a bucket, from the text of their first row."""
     wanted = stored(classes.join(members.select("node").distinct(), "node", "left_semi")
                     .select("digest", "node", F.col("first_id").alias("wanted")), "wanted-texts")
     near = flag_possible(rows, rows["id"], key_filter(F.col("wanted"), wanted), "maybe")
     texts = near.where("maybe").join(wanted.select("wanted").distinct(),
                                      F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
     # An id that repeats may bring other texts along; the digest tells them apart.
-    hashed = texts.select("text").mapInArrow(_sets_of(shingle_words), "digest binary, shingles binary")
-    return stored(hashed.join(wanted, "digest").select("node", "shingles")
+    hashed = texts.select("text").mapInArrow(_sets_of(shingle_words),
+                                             "digest binary, shingles binary, sketch array<long>")
+    return stored(hashed.join(wanted, "digest").select("node", "shingles", "sketch")
                   .dropDuplicates(["node"]), "shingle-sets")
 
 
@@ -211,15 +236,15 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(pairs, "node", "key")
 
 
-def _open_buckets(members: DataFrame, joined: DataFrame) -> DataFrame:
-    """Members, with component, of buckets that span components, and the largest one there."""
-    labelled = stored(members.join(joined, "node", "left").withColumn(
-        "component", F.coalesce("component", "node")), "labelled-members")
-    counts = labelled.groupBy("bucket", "component").count()
-    spans = stored(counts.groupBy("bucket").agg(
-        F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("components"))
-        .where("components > 1").select("bucket", F.col("top.component").alias("main")), "open-buckets")
-    return labelled.join(spans, "bucket")
+def _open_members(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """(node, n, component) of the members of buckets that span components."""
+    labelled = stored(members.join(joined, "node", "left").select(
+        "bucket", "node", "n", F.coalesce("component", "node").alias("component")), "labelled-members")
+    spans = stored(labelled.groupBy("bucket").agg(
+        F.min("component").alias("least"), F.max("component").alias("greatest"))
+        .where("least < greatest").select("bucket"), "open-buckets")
+    return stored(labelled.join(spans, "bucket").select("node", "n", "component").distinct(),
+                  "open-members")
 
 
 def _rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -230,7 +255,7 @@ def _rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFra
     ``place`` counts from 0 in that order; shingles of one member come first
     there, but can't be shared and are left out.
     """
-    sizes = members.select("node", "n").distinct()
+    sizes = members.select("node", "n")
     spread = stored(sets.join(sizes, "node").select("node", "shingles")
                     .mapInArrow(_spread_shingles, "node long, shingle long"), "spread-shingles")
     holders = stored(spread.groupBy("shingle").agg(F.count("*").alias("holders"))
@@ -252,22 +277,29 @@ def _rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFra
 
 
 def _across(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Unconfirmed pairs that share a bucket and a rare shingle but not yet a component.
+    """Unconfirmed pairs that share a rare shingle but not yet a component.
 
-    One side lies outside the bucket's largest component.  At the first shingle
-    that a pair shares, what follows in both sets bounds all that they share.
+    One side lies outside the largest component among the shingle's holders.
+    At the first shingle that a pair shares, what follows in both sets bounds
+    all that they share, and so do the bits in which their sketches differ.
     """
-    members = stored(members.where("node != pivot")
-                     .select("bucket", "node", "n", "component", "main"), "members-across")
-    entries = stored(members.join(_rare_shingles(members, sets, percent), "node")
-                     .withColumn("rest", F.col("n") - F.col("place")), "entries-across")
+    rare = stored(_rare_shingles(members, sets, percent).join(members, "node")
+                  .withColumn("rest", F.col("n") - F.col("place")), "entries-across")
+    counts = rare.groupBy("shingle", "component").count()
+    spans = stored(counts.groupBy("shingle").agg(
+        F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("components"))
+        .where("components > 1").select("shingle", F.col("top.component").alias("main")), "open-shingles")
+    entries = stored(rare.join(spans, "shingle").join(sets.select("node", "sketch"), "node"),
+                     "sketched-entries")
     outside = entries.where("component != main").alias("o")
+    differing = sum((F.bit_count(F.col("o.sketch")[i].bitwiseXOR(F.col("x.sketch")[i]))
+                     for i in range(SKETCH_WORDS)), F.lit(0))
     return outside.join(
-        entries.alias("x"), (F.col("o.bucket") == F.col("x.bucket"))
-        & (F.col("o.shingle") == F.col("x.shingle"))
+        entries.alias("x"), (F.col("o.shingle") == F.col("x.shingle"))
         & (F.col("o.component") != F.col("x.component"))
         & ((F.col("x.component") == F.col("x.main")) | (F.col("o.node") < F.col("x.node")))
         & _possible(F.least("o.rest", "x.rest"), "o.n", "x.n", percent)
+        & _possible((F.col("o.n") + F.col("x.n") - differing) / 2, "o.n", "x.n", percent)
     ).select(F.col("o.node").alias("node"), F.col("x.node").alias("key"))
 
 

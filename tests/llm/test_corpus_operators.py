@@ -12,7 +12,7 @@ import pytest
 
 pytest.importorskip("tokenizers")
 
-from docketlens.llm import decontaminate, warc
+from docketlens.llm import decontaminate, near_dedup, warc
 from corpus_pipeline import encoding_stage
 from docketlens.llm.bpe import _Recent, encode_texts
 from docketlens.llm.credentials import find_credentials
@@ -23,6 +23,7 @@ from docketlens.llm.near_dedup import drop_near_duplicates, near_duplicates
 from docketlens.llm.quality import fit_quality, repeats, score_quality
 from docketlens.llm.token_lengths import length_histogram, length_quantile, truncated_total
 from docketlens.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from docketlens.session import stored
 
 WORDS = [a + b for a in "ba ke li mo nu ra si to".split() for b in "den fil gor hat jip kul mer".split()]
 SCHEMA = "doc_id long, text string, id string, bands string"  # with names the operators use inside
@@ -83,6 +84,37 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got == {i: (len(sets[i]), label[i], label[i] == i) for i in range(len(texts))}
 
 
+def test_a_large_group_of_near_copies_forms_few_pairs(spark, monkeypatch):
+    rng, base = random.Random(8), prose(9, 150).split()
+    texts = [" ".join(base)]
+    for copy in range(300):  # many are a little too far from each other to be linked
+        changed = list(base)
+        for place in rng.sample(range(len(base)), 2 + copy % 5):
+            changed[place] = rng.choice(WORDS)
+        texts.append(" ".join(changed))
+    counts = {}
+
+    def counted(rows, label):
+        result = stored(rows, label)
+        counts[label] = result.count()
+        return result
+
+    monkeypatch.setattr(near_dedup, "stored", counted)
+    got = {r.doc_id: r.component_id for r in
+           near_duplicates(table(spark, texts), shingle_words=3, percent=85).collect()}
+    words = [text.lower().split() for text in texts]
+    sets = [{tuple(w[i:i + 3]) for i in range(len(w) - 2)} for w in words]
+    label = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if label[i] != label[j] and 100 * len(a & b) >= 85 * len(a | b):
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    assert got == dict(enumerate(label))
+    assert 20 < len(set(label)) < 280
+    assert counts["links-to-pivots-pairs"] + counts["links-across-pairs"] < 10 * len(texts)
+
+
 def test_benchmark_leaks(spark):
     items = [prose(100 + i, 20 + i) for i in range(8)] + ["too short", None]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
