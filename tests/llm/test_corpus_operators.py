@@ -14,7 +14,7 @@ pytest.importorskip("tokenizers")
 
 from docketlens.llm import decontaminate, near_dedup, warc
 from corpus_pipeline import encoding_stage
-from docketlens.llm.bpe import _Recent, encode_texts
+from docketlens.llm.bpe import TokenAutomaton, _Recent, default_tokenizer, encode_texts, load_automaton
 from docketlens.llm.credentials import find_credentials
 from docketlens.llm.decontaminate import benchmark_leaks, drop_contaminated
 from docketlens.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
@@ -176,6 +176,25 @@ def test_encoding_matches_the_tokenizers_library(spark):
         assert got[i].n_tokens == len(ids) and got[i].decoded_text == (text or "")
 
 
+def test_new_words_are_encoded_together(monkeypatch):
+    from tokenizers import Tokenizer
+
+    with open(default_tokenizer(), encoding="utf-8") as file:
+        automaton = load_automaton(file.read())
+    automaton.forget()
+    single, touch = [], TokenAutomaton._touch
+    monkeypatch.setattr(TokenAutomaton, "_touch", lambda *args: single.append(args) or touch(*args))
+    monkeypatch.setattr(_Recent, "LIMIT", 100)
+    rng = random.Random(4)
+    texts = [" ".join("".join(rng.choices("aehinorst", k=rng.randrange(1, 20))) for _ in range(500)) for _ in range(6)]
+    texts += ["two  spaces " + texts[0], "=" * 300 + " " + "ab" * 300]
+    library = Tokenizer.from_file(default_tokenizer())
+    expected = [b"".join(x.to_bytes(4, "little") for x in library.encode(text).ids) for text in texts]
+    assert automaton.encode(texts[:7]) == expected[:7]
+    assert not single  # no arc was worked out for one word alone
+    assert automaton.encode(texts) == expected
+
+
 def test_words_seen_again_outlast_many_new_ones(monkeypatch):
     monkeypatch.setattr(_Recent, "LIMIT", 10)
     asked = []
