@@ -16,15 +16,15 @@ steps that avoid forming all pairs of a bucket:
    whose own buckets are fullest, which joins most of a large group into one
    component.  A text too far from it can be similar only to texts that share
    much of what sets it apart, and those are few;
-2. members of buckets that still span components are compared with members of
-   other components that share a rare shingle with them.  Similar sets always
-   do, while texts that merely hold the same long passage share only its common
-   shingles.  Parity sketches then rule out most pairs that can't be similar
-   before they are formed: two sketches never differ in more bits than the sets
-   differ in shingles.
-
-A pair inside one component can't change the result, so it is never formed;
-no bucket is capped and no candidate across components is left out.
+2. where the other members of a bucket still span components, they are compared
+   with members of other components that share a rare shingle with them.
+   Similar sets always do, while texts that merely hold the same long passage
+   share only its common shingles.
+
+Parity sketches rule out most pairs that can't be similar before whole sets are
+fetched for them: two sketches never differ in more bits than the sets differ in
+shingles.  A pair inside one component can't change the result, so it is never
+formed; no bucket is capped and no candidate across components is left out.
 """
 
 from __future__ import annotations
@@ -159,11 +159,21 @@ def _spread_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 [pa.array(np.full(len(values), node)), pa.array(values)], names=["node", "shingle"])
 
 
+def _differing(left: str, right: str) -> Column:
+    """The number of bits in which two sketches differ."""
+    return sum((F.bit_count(F.col(left)[i].bitwiseXOR(F.col(right)[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+
+
 def _possible(common: Column, left: str, right: str, percent: int) -> Column:
     """Whether two sets of these sizes can be similar with so many shingles in common."""
     return common * 100 >= (F.col(left) + F.col(right) - common) * percent
 
 
+def _maybe_among(rows: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
+    """The rows that a join with these keys needs, and few others, chosen before a shuffle."""
+    return flag_possible(rows, rows[column], key_filter(F.col(key), keys), "maybe").where("maybe").drop("maybe")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per input row: id, n_shingles, component_id, kept.
@@ -184,21 +194,20 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .withColumn("node", F.monotonically_increasing_id()), "shingle-classes")
     entries = classes.select("node", "n", F.explode("bands").alias("bucket"))
     shared = stored(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
-    members = stored(entries.join(shared, "bucket"), "bucket-members")
+    members = stored(_maybe_among(entries, "bucket", shared, "bucket").join(shared, "bucket"), "bucket-members")
     pivots = stored(_typical_members(members), "pivots")
+    others = stored(members.join(pivots, "bucket").where("node != pivot"), "other-members")
     sets = _shingle_sets(rows, classes, members, shingle_words)
 
     def confirmed(pairs: DataFrame, label: str) -> DataFrame:
-        left = sets.select("node", F.col("shingles").alias("a"))
-        right = sets.select(F.col("node").alias("key"), F.col("shingles").alias("b"))
-        both = stored(pairs.distinct(), f"{label}-pairs").join(left, "node").join(right, "key")
+        left = _maybe_among(sets.select("node", F.col("shingles").alias("a")), "node", pairs, "node")
+        right = _maybe_among(sets.select(F.col("node").alias("key"), F.col("shingles").alias("b")), "key", pairs, "key")
+        both = pairs.join(left, "node").join(right, "key")
         return stored(both.select("node", "key", "a", "b").mapInArrow(
             _confirm(percent), "node long, key long"), label)
 
-    links = confirmed(members.join(pivots, "bucket").where((F.col("node") != F.col("pivot")) & _possible(
-        F.least("n", "pivot_n"), "n", "pivot_n", percent)).select("node", F.col("pivot").alias("key")),
-        "links-to-pivots")
-    still_open = _open_members(members, _components(links))
+    links = confirmed(_near_pivots(others, sets, percent), "links-to-pivots")
+    still_open = _open_members(others, _components(links))
     links = links.unionByName(confirmed(_across(still_open, sets, percent), "links-across"))
 
     labels = _components(links).join(classes.select("node", "first_id"), "node")
@@ -220,14 +229,24 @@ def _shingle_sets(rows: DataFrame, classes: DataFrame, members: DataFrame,
     """(node, shingles, sketch) of classes that share a bucket, from the text of their first row."""
     wanted = stored(classes.join(members.select("node").distinct(), "node", "left_semi")
                     .select("digest", "node", F.col("first_id").alias("wanted")), "wanted-texts")
-    near = flag_possible(rows, rows["id"], key_filter(F.col("wanted"), wanted), "maybe")
-    texts = near.where("maybe").join(wanted.select("wanted").distinct(),
-                                     F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
-    # An id that repeats may bring other texts along; the digest tells them apart.
+    texts = _maybe_among(rows, "id", wanted, "wanted")
+    # Other texts may come along, also under an id that repeats; the digest tells them apart.
     hashed = texts.select("text").mapInArrow(_sets_of(shingle_words),
                                              "digest binary, shingles binary, sketch array<long>")
-    return stored(hashed.join(wanted, "digest").select("node", "shingles", "sketch")
-                  .dropDuplicates(["node"]), "shingle-sets")
+    return stored(hashed.join(wanted, "digest").dropDuplicates(["digest"])
+                  .select("node", "shingles", "sketch"), "shingle-sets")
+
+
+def _near_pivots(others: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Unconfirmed pairs of members and the most typical members of their buckets."""
+    pairs = stored(others.where(_possible(F.least("n", "pivot_n"), "n", "pivot_n", percent)).select(
+        "node", "n", F.col("pivot").alias("key"), F.col("pivot_n").alias("key_n")).distinct(),
+        "links-to-pivots-pairs")
+    sketches = sets.select("node", "sketch")
+    of_key = sets.select(F.col("node").alias("key"), F.col("sketch").alias("key_sketch"))
+    common = (F.col("n") + F.col("key_n") - _differing("sketch", "key_sketch")) / 2
+    return stored(pairs.join(sketches, "node").join(of_key, "key")
+                  .where(_possible(common, "n", "key_n", percent)).select("node", "key"), "pairs-near-pivots")
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -236,9 +255,13 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(pairs, "node", "key")
 
 
-def _open_members(members: DataFrame, joined: DataFrame) -> DataFrame:
-    """(node, n, component) of the members of buckets that span components."""
-    labelled = stored(members.join(joined, "node", "left").select(
+def _open_members(others: DataFrame, joined: DataFrame) -> DataFrame:
+    """(node, n, component) of members that may be similar to one of another component.
+
+    Every pair with a bucket's most typical member is settled, so only buckets whose
+    other members span components are open.
+    """
+    labelled = stored(others.join(joined, "node", "left").select(
         "bucket", "node", "n", F.coalesce("component", "node").alias("component")), "labelled-members")
     spans = stored(labelled.groupBy("bucket").agg(
         F.min("component").alias("least"), F.max("component").alias("greatest"))
@@ -292,15 +315,13 @@ def _across(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     entries = stored(rare.join(spans, "shingle").join(sets.select("node", "sketch"), "node"),
                      "sketched-entries")
     outside = entries.where("component != main").alias("o")
-    differing = sum((F.bit_count(F.col("o.sketch")[i].bitwiseXOR(F.col("x.sketch")[i]))
-                     for i in range(SKETCH_WORDS)), F.lit(0))
-    return outside.join(
+    return stored(outside.join(
         entries.alias("x"), (F.col("o.shingle") == F.col("x.shingle"))
         & (F.col("o.component") != F.col("x.component"))
         & ((F.col("x.component") == F.col("x.main")) | (F.col("o.node") < F.col("x.node")))
         & _possible(F.least("o.rest", "x.rest"), "o.n", "x.n", percent)
-        & _possible((F.col("o.n") + F.col("x.n") - differing) / 2, "o.n", "x.n", percent)
-    ).select(F.col("o.node").alias("node"), F.col("x.node").alias("key"))
+        & _possible((F.col("o.n") + F.col("x.n") - _differing("o.sketch", "x.sketch")) / 2, "o.n", "x.n", percent)
+    ).select(F.col("o.node").alias("node"), F.col("x.node").alias("key")).distinct(), "links-across-pairs")
 
 
 def _label_rows(signed: DataFrame, classes: DataFrame, component: DataFrame) -> DataFrame:

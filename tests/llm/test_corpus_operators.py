@@ -115,6 +115,36 @@ def test_a_large_group_of_near_copies_forms_few_pairs(spark, monkeypatch):
     assert counts["links-to-pivots-pairs"] + counts["links-across-pairs"] < 10 * len(texts)
 
 
+def test_texts_compared_in_their_bucket_are_not_searched_again(spark, monkeypatch):
+    texts = []
+    for pair in range(60):  # they share a bucket, but not enough words to be linked
+        words = prose(200 + pair, 120).split()
+        texts += [" ".join(words), " ".join(words[:105] + prose(400 + pair, 15).split())]
+    counts = {}
+
+    def counted(rows, label):
+        result = stored(rows, label)
+        counts[label] = result.count()
+        return result
+
+    monkeypatch.setattr(near_dedup, "stored", counted)
+    found = near_duplicates(table(spark, texts), shingle_words=3, percent=85).collect()
+    assert all(r.kept for r in found) and len(found) == len(texts)
+    assert counts["links-to-pivots-pairs"] > 30
+    assert counts["open-members"] == 0
+
+
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    first, second, third = prose(31, 80), prose(32, 80), prose(33, 80)
+    rows = [(7, first), (7, first), (7, second), (9, f"{first} end"), (5, f"{second} end"), (None, third),
+            (None, f"{third} end"), (None, f"{second} end"), (8, None), (8, " "), (None, None)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0, r.kept) for r in found.collect())
+    assert got == [(0, 0, 0, True), (0, 76, 0, True), (0, 77, 0, True), (0, 77, 5, False), (5, 77, 5, True),
+                   (7, 76, 5, False), (7, 76, 7, True), (7, 76, 7, True), (8, 0, 8, True), (8, 0, 8, True),
+                   (9, 77, 7, False)]
+
+
 def test_benchmark_leaks(spark):
     items = [prose(100 + i, 20 + i) for i in range(8)] + ["too short", None]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
