return_to_court_curves: send each filing through fewer shuffles

Symptom: On 0.03 GB of cases and sentences the query wrote 92 MB of shuffle.
Evidence: Removing repeated filings sent a 64-character identifier with every row (24 MB) although the curves never use it, filing dates went through one shuffle more to find the next other docket, and sentence types went through two.
Fix: Identifiers are computed only for results that show them, the next other docket is found in the order that already exists, and a docket's types are gathered in one step.
Effect: at 1 GB of input CPU 387 -> 343 s, shuffle 0.98 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.21 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 865 -> 745 s, shuffle 5.88 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.24 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 370 -> 321 s, shuffle 0.96 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.20 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -21,8 +21,9 @@ def return_to_court_curves(cases: DataFrame, sentences: DataFrame) -> DataFrame:
     (Kaplan-Meier estimate).  Rows are counted per type and day first, so what is put in
     order has at most one row per day.
     """
-    types = sentences.where("sentence_type is not null").select(DOCKET, "sentence_type").distinct()
+    types = sentences.groupBy(DOCKET).agg(F.collect_set("sentence_type").alias("types"))
     days = (next_case_after_sentence(cases, sentences).join(types, DOCKET)
+            .withColumn("sentence_type", F.explode("types"))
             .groupBy("sentence_type", F.coalesce("days_to_next", "days_observed").alias("days"))
             .agg(F.count("*").alias("n"), F.count("days_to_next").alias("n_returned")))
     by_day = Window.partitionBy("sentence_type").orderBy("days")

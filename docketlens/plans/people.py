@@ -20,11 +20,11 @@ UNABLE_TO_POST = "Unable to Post Bail"
 
 
 def _identities(cases: DataFrame) -> DataFrame:
-    """Distinct (birth date, matching name, defendant_id, docket, filing date) of cases with a birth date."""
+    """Distinct (birth date, matching name, defendant_id, docket) of cases with a birth date."""
     return cases.where(F.col("defendant_dob").isNotNull() & F.col("defendant_name").isNotNull()).select(
         F.col("defendant_dob").alias("born"), match_key("defendant_name").alias("name"),
         defendant_id_from_date("defendant_name", "defendant_dob").alias("defendant_id"),
-        DOCKET, "filed_date").distinct()
+        DOCKET).distinct()
 
 
 def link_defendants(cases: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def link_defendants(cases: DataFrame) -> DataFrame:
 
     Rows without a name or birth date are left out.
     """
-    known = stored(_identities(cases).drop("filed_date").distinct(), "identities")
+    known = stored(_identities(cases), "identities")
     people = known.groupBy("born", "name").agg(
         F.min("defendant_id").alias("person_id"), F.countDistinct("defendant_id").alias("n_spellings"),
         F.countDistinct(DOCKET).alias("n_dockets"))
@@ -43,35 +43,41 @@ def link_defendants(cases: DataFrame) -> DataFrame:
 def next_case_after_sentence(cases: DataFrame, sentences: DataFrame) -> DataFrame:
     """Each person's sentenced dockets with the next case filed against the person after it.
 
-    A person's filings and first sentence days are put in one line, latest first, so
+    A person's filing dates and first sentence days are put in one line, latest first, so
     the filings after a sentence are those already passed; no pairs are formed.  A
     later row of the same docket is no new case.  For that, every filing date also
     knows the next date on which something else than its only docket was filed.
     """
-    filings = stored(_identities(cases), "filings")
-    people = filings.groupBy("born", "name").agg(F.min("defendant_id").alias("person_id"))
+    filings = stored(cases.where("defendant_dob is not null and defendant_name is not null").select(
+        F.col("defendant_dob").alias("born"), match_key("defendant_name").alias("name"), "defendant_name",
+        DOCKET, "filed_date"), "filings")
+    people = filings.groupBy("born", "name").agg(
+        F.min(defendant_id_from_date("defendant_name", "born")).alias("person_id"))
     first = sentences.groupBy(DOCKET).agg(
         F.to_date(F.min("sentence_date")).alias("day"),
         F.array_join(F.array_sort(F.collect_set("sentence_type")), "; ").alias("sentence_types"))
     dated = filings.where("filed_date is not null").groupBy("born", "name", F.col("filed_date").alias("day")).agg(
         F.min(DOCKET).alias("one"), F.max(DOCKET).alias("other"))
+    sentenced = filings.select("born", "name", DOCKET).distinct().join(first, DOCKET)
+    line = sentenced.withColumn("kind", F.lit(0)).unionByName(
+        dated.withColumn("kind", F.lit(1)), allowMissingColumns=True)
     latest_first = Window.partitionBy("born", "name").orderBy(F.desc("day"), "kind")
-    earlier = Window.partitionBy("born", "name").orderBy("day")
-    alone = F.col("one") == F.col("other")
-    same = alone & (F.lag("one").over(earlier) == F.col("one")) & (F.lag("other").over(earlier) == F.col("one"))
-    dated = dated.withColumn("news", F.when(~F.coalesce(same, F.lit(False)), F.col("day")))
-    sentenced = (filings.select("born", "name", DOCKET).distinct().join(first, DOCKET)
-                 .withColumn("kind", F.lit(0)))
-    line = sentenced.unionByName(dated.withColumn("kind", F.lit(1)), allowMissingColumns=True)
-    passed = latest_first.rowsBetween(Window.unboundedPreceding, -1)
-    line = line.withColumn("next_news", F.last("news", ignorenulls=True).over(passed))
-    event = F.when(F.col("kind") == 1, F.struct("day", "one", "other", "next_news"))
-    found = (line.withColumn("next", F.last(event, ignorenulls=True).over(passed))
-             .where("kind = 0").join(people, ["born", "name"]))
-    own = (F.col("next.one") == F.col(DOCKET)) & (F.col("next.other") == F.col(DOCKET))
+    filing = F.when(F.col("kind") == 1, F.struct("day", "one", "other"))
+    line = line.withColumn("next", F.last(filing, ignorenulls=True).over(
+        latest_first.rowsBetween(Window.unboundedPreceding, -1)))
+
+    def only(docket: str) -> Column:
+        return F.coalesce((F.col("next.one") == F.col(docket)) & (F.col("next.other") == F.col(docket)), F.lit(False))
+
+    news = F.when((F.col("kind") == 1) & ~only("one"), F.col("next.day"))
+    line = line.withColumn("news", news).withColumn("next_news", F.last("news", ignorenulls=True).over(
+        latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     last_day = cases.agg(F.max("filed_date").alias("last_day"))
-    return (found.withColumn("next_filed_date", F.when(own, F.col("next.next_news")).otherwise(F.col("next.day")))
+    # Each person has one row in people, so a plan that drops person_id needs no join for it.
+    return (line.where("kind = 0")
+            .withColumn("next_filed_date", F.when(only(DOCKET), F.col("next_news")).otherwise(F.col("next.day")))
             .crossJoin(last_day)  # one row
+            .join(people, ["born", "name"], "left")
             .select("person_id", DOCKET, "sentence_types", F.col("day").alias("first_sentence_day"), "next_filed_date",
                     F.datediff("next_filed_date", "day").alias("days_to_next"),
                     F.datediff("last_day", "day").alias("days_observed")))

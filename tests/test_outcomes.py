@@ -35,6 +35,20 @@ def test_share_returned_allows_for_short_observation(spark):
         ("Fine", 10, 3, 1, round(1 / 3, 12)), ("Fine", 30, 1, 1, 1.0)]
 
 
+def test_returns_move_each_filing_few_times(spark, capsys):
+    day = date(2020, 1, 1)
+    cases = spark.createDataFrame([("A", "X", "Doe, Jan", day, day)], CASES)  # made up
+    sentences = spark.createDataFrame([sentence("A", "Fine", (2020, 1, 2))], SENTENCES)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as for tables too large to broadcast
+    try:
+        outcomes.return_to_court_curves(cases, sentences).explain()
+    finally:
+        spark.conf.set(limit, before)
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") <= 10
+
+
 def test_people_are_counted_once_per_month(spark):
     born = date(1980, 1, 1)
     # Made-up people.

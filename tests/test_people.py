@@ -58,6 +58,23 @@ def test_next_case_skips_the_same_docket(spark):
         ("B", "Jail", None, None, 50), ("C", "Fine", None, None, -276)], key=lambda r: (r[0], r[1], str(r[2])))
 
 
+def test_next_case_with_missing_values(spark):
+    day = [date(2020, 1, 1) + timedelta(n) for n in range(100)]
+    # Made-up rows: dockets, names, birth dates, filing dates, sentence types and days are missing.
+    cases = [case("A", filed=day[0]), case("A", filed=None), case(None, filed=day[20]), case("A", filed=day[30]),
+             case("B", None), case("B", born=None), case("B", " ", filed=day[50]), case("C", "Roe", filed=day[40]),
+             case("D", "Roe", filed=day[60])]
+    sentences = [("A", None, datetime(2020, 1, 11)), ("B", "Jail", datetime(2020, 1, 11)), ("C", "Fine", None),
+                 ("D", "Fine", datetime(2020, 1, 11)), (None, "Fine", datetime(2020, 1, 11))]
+    found = people.next_case_after_sentence(
+        spark.createDataFrame(cases * 2, CASES), spark.createDataFrame(sentences * 2, SENTENCES)).collect()
+    assert all(r.person_id for r in found)
+    assert sorted((r.docket_number, r.sentence_types, r.next_filed_date, r.days_to_next, r.days_observed)
+                  for r in found) == [
+        ("A", "", day[20], 10, 50), ("B", "Jail", None, None, 50), ("C", "Fine", day[60], None, None),
+        ("D", "Fine", day[40], 30, 50)]
+
+
 def test_overlapping_confinements_count_once(spark):
     def march(n):
         return date(2021, 3, n)
