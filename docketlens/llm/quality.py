op7_quality: compare all stretches of a text at once

Symptom: Scoring text quality took 399 CPU seconds per GB, nearly all of them in Python.
Evidence: Half of the scoring time went into counting repeated bytes one distance at a time, the other half into filter look-ups and into finding the maxima of arrays that are only 16 columns wide.
Fix: Repeats at all distances are compared and counted in one step, look-ups use numpy's take, and maxima come from halving the array.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 578 -> 272 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 36 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4020 -> 1643 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 87 -> 39 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 369 -> 246 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,36 +54,51 @@ def repeats(text: np.ndarray) -> np.ndarray:
     The last stretch is counted back from the end; in a shorter text, what lies
     before its start counts as unequal.
     """
-    best = np.zeros(len(LAGS), np.float32)
+    most = np.zeros(len(LAGS), np.uint8)
     overlap = int(LAGS[-1]) + STRETCH
     for start in range(0, len(text), CHUNK):
         part = text[start:start + CHUNK + overlap]
-        for i, lag in enumerate(LAGS):
-            same = part[lag:] == part[:-lag]
-            whole = len(same) // STRETCH * STRETCH
-            equal = np.count_nonzero(same[-STRETCH:])
-            if whole:
-                equal = max(equal, same[:whole].reshape(-1, STRETCH).sum(axis=1, dtype=np.uint8).max())
-            best[i] = max(best[i], equal / STRETCH)
-    return best
+        whole = len(part) // STRETCH * STRETCH
+        if whole:
+            # One column per stretch, so that all stretches are compared and counted at once.
+            windows = sliding_window_view(np.append(part, np.zeros(overlap, np.uint8)), overlap)
+            places = np.ascontiguousarray(windows[:whole:STRETCH].T)
+            later = sliding_window_view(places[LAGS[0]:], len(LAGS), axis=0).transpose(0, 2, 1)
+            same = later == places[:STRETCH, None]
+            same[:, :, -1] &= np.arange(whole - STRETCH, whole)[:, None] + LAGS < len(part)
+            most = np.maximum(most, same.sum(axis=0, dtype=np.uint8).max(axis=1))
+        last = np.full(overlap, -1, np.int16)  # -1 equals no byte
+        last[-len(part):] = part[-overlap:]
+        before = sliding_window_view(last, STRETCH)[LAGS[-1] - LAGS]
+        equal = (before == last[-STRETCH:]) & (before >= 0)
+        most = np.maximum(most, equal.sum(axis=1, dtype=np.uint8))
+    return (most / STRETCH).astype(np.float32)
 
 
 def _padded(text: np.ndarray) -> np.ndarray:
     return np.pad(text, (0, max(WIDTH - len(text), 0)))
 
 
+def _largest(rows: np.ndarray) -> np.ndarray:
+    """The maximum of each column; halving is faster than numpy's maximum over few columns."""
+    while len(rows) > 1:
+        half = (len(rows) + 1) // 2
+        rows = np.maximum(rows[:half], rows[-half:])
+    return rows[0]
+
+
 def largest_responses(text: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """Max-pooled filter responses over all chunks of a text."""
     text = _padded(text)
     best = np.full(FILTERS, -np.inf, np.float32)
     for start in range(0, len(text) - WIDTH + 1, CHUNK):
-        part = text[start:start + CHUNK + WIDTH - 1].astype(np.int32)
+        part = text[start:start + CHUNK + WIDTH - 1].astype(np.intp)
         codes = part[:-1] * 256 + part[1:]
         n = len(part) - WIDTH + 1
-        response = pairs[0][codes[:n]]
+        response = pairs[0].take(codes[:n], axis=0)
         for p in range(1, WIDTH // 2):
-            response += pairs[p][codes[2 * p:2 * p + n]]
-        best = np.maximum(best, response.max(axis=0))
+            response += pairs[p].take(codes[2 * p:2 * p + n], axis=0)
+        best = np.maximum(best, _largest(response))
     return best
 
 
@@ -117,9 +133,9 @@ def fit_quality(examples: DataFrame, text_column: str = "text", label_column: st
         for i in rng.permutation(len(texts)):
             text = texts[i]
             n = len(text) - WIDTH + 1
-            response = tables[0][text[:n]]
+            response = tables[0].take(text[:n], axis=0)
             for p in range(1, WIDTH):
-                response += tables[p][text[p:p + n]]
+                response += tables[p].take(text[p:p + n], axis=0)
             where = response.argmax(axis=0)
             pooled = np.tanh(response[where, columns] + offsets)
             inputs = np.concatenate((pooled, lagged[i]))

@@ -20,7 +20,7 @@ from docketlens.llm.decontaminate import benchmark_leaks, drop_contaminated
 from docketlens.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from docketlens.llm.language import fit_languages, identify_languages, inverse_frequencies
 from docketlens.llm.near_dedup import drop_near_duplicates, near_duplicates
-from docketlens.llm.quality import fit_quality, repeats, score_quality
+from docketlens.llm.quality import FILTERS, LAGS, WIDTH, QualityModel, fit_quality, repeats, score_quality
 from docketlens.llm.token_lengths import length_histogram, length_quantile, truncated_total
 from docketlens.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from docketlens.session import stored
@@ -302,6 +302,42 @@ def test_repeats_reach_the_end_of_the_text():
     assert at_lag_four("") == at_lag_four("abc") == 0
 
 
+def plain_repeats(text: bytes) -> list[float]:
+    found = []
+    for lag in LAGS.tolist():
+        same = [a == b for a, b in zip(text, text[lag:])]
+        stretches = [same[i:i + 64] for i in range(0, len(same) - 63, 64)] + [same[-64:]]
+        found.append(max(map(sum, stretches)) / 64)
+    return found
+
+
+def test_repeats_of_any_bytes():
+    rng = np.random.default_rng(5)
+    for n in [*range(1, 240), 1000]:
+        text = rng.choice(np.array([0, 97, 255], np.uint8), n)  # made up, and no valid text
+        assert repeats(text).tolist() == plain_repeats(text.tobytes())
+
+
+def test_quality_scores_each_row(spark):
+    rng = np.random.default_rng(6)
+    model = QualityModel(rng.normal(0, 0.3, (WIDTH, 256, FILTERS)).astype(np.float32), np.zeros(FILTERS, np.float32),
+                         rng.normal(0, 0.3, FILTERS + len(LAGS)).astype(np.float32), 0.1)
+
+    def plain_score(text):
+        data = (text or "").encode()
+        padded = data.ljust(WIDTH, b"\0")
+        largest = np.max([sum(model.tables[p, padded[i + p]] for p in range(WIDTH))
+                          for i in range(len(padded) - WIDTH + 1)], axis=0)
+        inputs = np.concatenate((np.tanh(largest), plain_repeats(data)))
+        return 1 / (1 + np.exp(-(inputs @ model.output + model.bias)))
+
+    rows = [(1, prose(1, 40)), (1, prose(1, 40)), (1, prose(2, 90)), (None, "abc"), (None, None), (2, ""),
+            (3, "é" * 99)]
+    found = score_quality(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
+    assert sorted((r.doc_id or 0, round(r.score, 4)) for r in found) == sorted(
+        (i or 0, round(float(plain_score(text)), 4)) for i, text in rows)
+
+
 def test_toxicity_by_rare_words(spark):
     # The rude words are made up; each is in few texts, but there are many of them.
     rude = [first + word for first in "xq" for word in WORDS]
